@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import clicks
+from eventide.plans import behavior, cells, changes, clicks, documents, feed, gifts, logins, orders, phones
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,4 +59,40 @@ JOBS: dict[str, Job] = {
     "write_click_partitions": clicks.write_click_partitions,
     "write_click_lines": clicks.write_click_lines,
     "write_json_table": clicks.write_json_table,
+    "word_count": documents.word_count,
+    "parse_click_feed": feed.parse_click_feed,
+    "top_urls_from_feed": feed.top_urls_from_feed,
+    "union_click_sources": feed.union_click_sources,
+    "clicks_to_topic": feed.clicks_to_topic,
+    "click_feed_to_json": feed.click_feed_to_json,
+    "arrival_window_word_count": feed.arrival_window_word_count,
+    "window_join_orders_clicks": orders.window_join_orders_clicks,
+    "interval_join_orders_clicks": orders.interval_join_orders_clicks,
+    "window_cogroup_orders_clicks": orders.window_cogroup_orders_clicks,
+    "order_payment_history_join": orders.order_payment_history_join,
+    "co_map_orders_payments": orders.co_map_orders_payments,
+    "reconcile_payments": orders.reconcile_payments,
+    "reconcile_summary_hourly": orders.reconcile_summary_hourly,
+    "order_paid_within": orders.order_paid_within,
+    "order_timeouts": orders.order_timeouts,
+    "login_fail_three": logins.login_fail_three,
+    "login_fail_repeat": logins.login_fail_repeat,
+    "login_state_machine": logins.login_state_machine,
+    "gift_time_convert": gifts.gift_time_convert,
+    "weighted_avg_gift_time": gifts.weighted_avg_gift_time,
+    "daily_gift_leaderboard": gifts.daily_gift_leaderboard,
+    "gift_window_totals": gifts.gift_window_totals,
+    "city_daily_visitors": phones.city_daily_visitors,
+    "approx_city_distinct_phones": phones.approx_city_distinct_phones,
+    "city_distinct_phones": phones.city_distinct_phones,
+    "cdc_route": changes.cdc_route,
+    "change_record_fields": changes.change_record_fields,
+    "apply_user_info_changes": changes.apply_user_info_changes,
+    "apply_cell_mutations": cells.apply_cell_mutations,
+    "lookup_cells": cells.lookup_cells,
+    "scan_cell_range": cells.scan_cell_range,
+    "write_wide_rows": cells.write_wide_rows,
+    "read_wide_rows": cells.read_wide_rows,
+    "profile_struct_columns": cells.profile_struct_columns,
+    "behavior_log_clean": behavior.behavior_log_clean,
 }

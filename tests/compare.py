@@ -37,9 +37,9 @@ def norm(v):
         return ("f", round(float(v), 6))
     if isinstance(v, dict):
         return ("map", tuple(sorted((norm(k), norm(x)) for k, x in v.items())))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return ("map", tuple(sorted((k, norm(x)) for k, x in v.asDict().items())))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
