@@ -591,3 +591,26 @@ def dedupe_clicks_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "clicks_deduped")
     dedupe_clicks(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def buffered_delivery(spark: SparkSession, data_dir: str, group_size: int = 10) -> DataFrame:
+    """Deliver every click to a file-drop target in groups of ten (partial groups flushed), then read the deliveries back.
+
+    One row per delivered click with its group id (batch, partition, group),
+    position and group size.
+    """
+    from eventide.sinks.external import FileDropClient, deliver_in_groups
+
+    folder = work_path(spark, "deliveries")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    rows = clicks(spark, data_dir).select("click_id", "user_name", "url", "ts")
+    deliver_in_groups(rows, group_size, lambda: FileDropClient(local))
+    schema = (
+        "click_id bigint, user_name string, url string, ts bigint, "
+        "_batch bigint, _partition int, _group bigint, _position int, _group_size int"
+    )
+    return spark.read.schema(schema).json(folder).select(
+        "click_id", "user_name", "url", "ts",
+        F.col("_batch").alias("batch_id"), F.col("_partition").alias("partition_id"), F.col("_group").alias("group_no"),
+        F.col("_position").alias("position"), F.col("_group_size").alias("group_size"),
+    )

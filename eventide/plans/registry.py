@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import behavior, cells, changes, clicks, documents, feed, gifts, logins, orders, phones
+from eventide.plans import behavior, cells, changes, clicks, documents, feed, gifts, logins, orders, phones, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -84,7 +84,9 @@ JOBS: dict[str, Job] = {
     "gift_window_totals": gifts.gift_window_totals,
     "city_daily_visitors": phones.city_daily_visitors,
     "approx_city_distinct_phones": phones.approx_city_distinct_phones,
-    "city_distinct_phones": phones.city_distinct_phones,
+    "city_distinct_phones": streams.city_distinct_phones,
+    "stream_click_feed": streams.stream_click_feed,
+    "buffered_delivery": clicks.buffered_delivery,
     "cdc_route": changes.cdc_route,
     "change_record_fields": changes.change_record_fields,
     "apply_user_info_changes": changes.apply_user_info_changes,

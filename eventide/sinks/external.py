@@ -99,3 +99,30 @@ def deliver_in_groups(df: DataFrame, group_size: int, client_factory, batch_id:
             client.close()
 
     df.foreachPartition(run)
+
+
+class FileDropClient:
+    """A delivery target that drops each group as one JSON-lines file named by its group id.
+
+    Re-delivering a group rewrites the same file, so replays are idempotent.
+    `folder` must be a path every executor can write (a shared mount).
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def deliver(self, gid, rows) -> None:
+        import json
+        import os
+
+        os.makedirs(self.folder, exist_ok=True)
+        name = os.path.join(self.folder, "group-{}-{}-{}.json".format(*gid))
+        tmp = name + ".tmp"
+        with open(tmp, "w", encoding="utf-8") as fh:
+            for pos, row in enumerate(rows):
+                rec = dict(row, _batch=gid[0], _partition=gid[1], _group=gid[2], _position=pos, _group_size=len(rows))
+                fh.write(json.dumps(rec, ensure_ascii=False, default=str) + "\n")
+        os.replace(tmp, name)
+
+    def close(self) -> None:
+        return None
