@@ -606,11 +606,14 @@ def buffered_delivery(spark: SparkSession, data_dir: str, group_size: int = 10)
     rows = clicks(spark, data_dir).select("click_id", "user_name", "url", "ts")
     deliver_in_groups(rows, group_size, lambda: FileDropClient(local))
     schema = (
-        "click_id bigint, user_name string, url string, ts bigint, "
-        "_batch bigint, _partition int, _group bigint, _position int, _group_size int"
+        "batch bigint, partition int, group bigint, "
+        "rows array<struct<click_id: bigint, user_name: string, url: string, ts: bigint>>"
     )
-    return spark.read.schema(schema).json(folder).select(
-        "click_id", "user_name", "url", "ts",
-        F.col("_batch").alias("batch_id"), F.col("_partition").alias("partition_id"), F.col("_group").alias("group_no"),
-        F.col("_position").alias("position"), F.col("_group_size").alias("group_size"),
+    groups = spark.read.schema(schema).json(folder)
+    return groups.select(
+        F.col("batch").alias("batch_id"), F.col("partition").alias("partition_id"), F.col("group").alias("group_no"),
+        F.size("rows").alias("group_size"), F.posexplode("rows").alias("position", "row"),
+    ).select(
+        "row.click_id", "row.user_name", "row.url", "row.ts",
+        "batch_id", "partition_id", "group_no", F.col("position").cast("int").alias("position"), "group_size",
     )
