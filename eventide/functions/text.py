@@ -19,7 +19,7 @@ def split_fields(col: Column, delimiter: str) -> Column:
     if len(delimiter) != 1:
         raise ValueError("delimiter must be a single character")
     pat = re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{pat})+\\z", "")
+    stripped = F.rtrim(col, F.lit(delimiter))
     return (
         F.when(col.isNull(), F.lit(None).cast("array<string>"))
         .when(col == "", F.array(F.lit("")))
@@ -35,7 +35,7 @@ def tokens(col: Column) -> Column:
 
 def trim_blanks(col: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(col, "\\A[ \\t]+|[ \\t]+\\z", "")
+    return F.btrim(col, F.lit(" \t"))
 
 
 def before_first(col: Column, sep: str) -> Column:

@@ -18,9 +18,11 @@ column divided into ranges), so that segment order equals row order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +48,6 @@ class Agg:
     col: Column | None = None
 
 
-def count() -> str:
-    return "count"
-
-
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -161,3 +159,50 @@ def with_lookback(
         .withColumn(HALO, F.lit(True))
     )
     return base.withColumn(HALO, F.lit(False)).unionByName(halo.select(*base.columns, HALO))
+
+
+# ---------------------------------------------------------------- helpers for sorted Arrow batches
+#
+# Sequential logic that a window expression cannot state runs in `mapInPandas`
+# over rows repartitioned by (key, segment) and sorted within partitions. The
+# helpers below hand such a function whole groups, vectorised per chunk.
+
+
+def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Re-chunk batches sorted by `keys` so that no group is split across two chunks.
+
+    Memory holds at most one batch plus the rows of one group.
+    """
+    rest: list[pd.DataFrame] = []
+
+    def same_group(a: pd.Series, b: pd.Series) -> bool:
+        return all(a[k] == b[k] for k in keys)
+
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        last = pdf.iloc[-1]
+        same = np.ones(len(pdf), dtype=bool)
+        for k in keys:
+            same &= (pdf[k] == last[k]).to_numpy()
+        # the last group is a suffix of the sorted batch
+        first_of_last = 0 if same.all() else len(pdf) - int(np.argmin(same[::-1]))
+        if first_of_last == 0:
+            if rest and not same_group(rest[0].iloc[0], last):
+                yield pd.concat(rest, ignore_index=True)
+                rest = []
+            rest.append(pdf)
+            continue
+        yield pd.concat(rest + [pdf.iloc[:first_of_last]], ignore_index=True)
+        rest = [pdf.iloc[first_of_last:]]
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
+def group_layout(keys: np.ndarray, segs: np.ndarray):
+    """For rows sorted by (key, segment): each row's group number, and group start and end rows."""
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (segs[1:] != segs[:-1])] if len(keys) else np.zeros(0, dtype=bool)
+    gid = np.cumsum(new) - 1
+    starts = np.flatnonzero(new)
+    ends = np.r_[starts[1:], len(keys)].astype(np.int64)
+    return gid, starts, ends

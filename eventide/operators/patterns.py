@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.ordered import complete_groups, group_layout
 from eventide.operators.running import lookback
 
 
@@ -78,44 +79,86 @@ class StateMachine:
         return nxt, (state, event) in self.alerts
 
 
+def _row_functions(machine: StateMachine, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the transition as an array (next state index for every state) and its alert flags."""
+    codes, uniq = pd.factorize(pd.Series(events, dtype=object), use_na_sentinel=False)
+    n_states = len(machine.states)
+    nxt = np.empty((len(uniq), n_states), dtype=np.int32)
+    alert = np.zeros((len(uniq), n_states), dtype=bool)
+    for e, ev in enumerate(uniq):
+        ev = None if (ev is None or (isinstance(ev, float) and np.isnan(ev))) else ev
+        for i, st in enumerate(machine.states):
+            to, hit = machine.step(st, ev)
+            nxt[e, i], alert[e, i] = machine.index[to], hit
+    return nxt[codes], alert[codes]
+
+
+def _prefix_compose(funcs: np.ndarray, pos: np.ndarray) -> np.ndarray:
+    """Inclusive composition of each group's row functions up to each row (doubling scan).
+
+    `funcs[i, s]` is the state after row i from state s; `pos` is the row's
+    position in its group. Row i of the result maps a group's entry state to
+    the state after row i.
+    """
+    out = funcs.copy()
+    d, longest = 1, int(pos.max()) + 1 if len(pos) else 0
+    while d < longest:
+        idx = np.flatnonzero(pos >= d)
+        step = out.copy()
+        step[idx] = np.take_along_axis(out[idx], out[idx - d], axis=1)
+        out, d = step, d * 2
+    return out
+
+
 def _summaries(machine: StateMachine, key: str, seg: str, event: str):
-    """Per (key, segment): end state for every possible entry state (a composed transition)."""
+    """Pass 1, per (key, segment): the end state for every entry state (the composed transition)."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, states = None, None
-        rows = []
-        for pdf in batches:
-            for k, s, ev in zip(pdf[key].to_numpy(dtype=object), pdf[seg].to_numpy(), pdf[event].to_numpy(dtype=object)):
-                if (k, s) != cur:
-                    if cur is not None:
-                        rows.append((cur[0], int(cur[1]), list(states)))
-                    cur, states = (k, s), list(machine.states)
-                states = [machine.step(st, ev)[0] for st in states]
-            if len(rows) > 4096:
-                yield pd.DataFrame(rows, columns=[key, seg, "_ends"])
-                rows = []
-        if cur is not None:
-            rows.append((cur[0], int(cur[1]), list(states)))
-        if rows:
-            yield pd.DataFrame(rows, columns=[key, seg, "_ends"])
+        for chunk in complete_groups(batches, [key, seg]):
+            keys, segs = chunk[key].to_numpy(dtype=object), chunk[seg].to_numpy(dtype=np.int64)
+            gid, starts, ends = group_layout(keys, segs)
+            funcs, _ = _row_functions(machine, chunk[event].to_numpy(dtype=object))
+            composed = _prefix_compose(funcs, np.arange(len(keys)) - starts[gid])
+            yield pd.DataFrame({key: keys[starts], seg: segs[starts], "_ends": list(composed[ends - 1])})
+
+    return run
+
+
+def _entry_states(machine: StateMachine, key: str, seg: str):
+    """Pass 2, per key: fold the segments' composed transitions in order into entry states."""
+    start = machine.index[machine.start]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in complete_groups(batches, [key]):
+            keys = chunk[key].to_numpy(dtype=object)
+            entries, cur, state = [], None, start
+            for k, ends in zip(keys, chunk["_ends"]):
+                if k != cur:
+                    cur, state = k, start
+                entries.append(state)
+                state = int(ends[state])
+            yield pd.DataFrame({key: keys, seg: chunk[seg].to_numpy(dtype=np.int64), "_entry": np.array(entries, dtype=np.int32)})
 
     return run
 
 
 def _alerts(machine: StateMachine, key: str, seg: str, event: str, carry: Sequence[str]):
+    """Pass 3: replay each segment from its entry state; keep the rows that raise an alert."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, state = None, None
-        for pdf in batches:
-            keep = np.zeros(len(pdf), dtype=bool)
-            keys, segs, evs, entry = (
-                pdf[key].to_numpy(dtype=object), pdf[seg].to_numpy(), pdf[event].to_numpy(dtype=object), pdf["_entry"].to_numpy(dtype=object)
-            )
-            for i in range(len(pdf)):
-                if (keys[i], segs[i]) != cur:
-                    cur, state = (keys[i], segs[i]), entry[i]
-                state, alert = machine.step(state, evs[i])
-                keep[i] = alert
+        for chunk in complete_groups(batches, [key, seg]):
+            keys, segs = chunk[key].to_numpy(dtype=object), chunk[seg].to_numpy(dtype=np.int64)
+            gid, starts, _ = group_layout(keys, segs)
+            funcs, alerts = _row_functions(machine, chunk[event].to_numpy(dtype=object))
+            pos = np.arange(len(keys)) - starts[gid]
+            composed = _prefix_compose(funcs, pos)
+            entry = chunk["_entry"].to_numpy(dtype=np.int64)
+            before = entry.copy()
+            later = np.flatnonzero(pos > 0)
+            before[later] = composed[later - 1, entry[later]]
+            keep = alerts[np.arange(len(keys)), before]
             if keep.any():
-                yield pdf.loc[keep, list(carry)]
+                yield chunk.loc[keep, list(carry)]
 
     return run
 
@@ -127,26 +170,21 @@ def run_state_machine(
 
     Parallel over (key, segment): pass 1 composes each segment's transition
     function (end state for every entry state); a small per-key pass folds
-    those functions to find each segment's entry state; pass 2 replays each
-    segment from its entry state. A hot key is split across segments.
+    those functions to find each segment's entry state; pass 3 replays each
+    segment from its entry state. A hot key is split across segments, and
+    inside a task the transitions are composed with numpy (a doubling scan
+    over all rows of a chunk), not stepped row by row.
     """
     base = df.withColumn("_seg", seg)
     sorted_rows = base.repartition("_seg", key).sortWithinPartitions(key, "_seg", *order)
     summaries = sorted_rows.select(key, "_seg", event).mapInPandas(
-        _summaries(machine, key, "_seg", event), f"{key} string, _seg bigint, _ends array<string>"
+        _summaries(machine, key, "_seg", event), f"{key} string, _seg bigint, _ends array<int>"
+    )
+    entries = (
+        summaries.repartition(key)
+        .sortWithinPartitions(key, "_seg")
+        .mapInPandas(_entry_states(machine, key, "_seg"), f"{key} string, _seg bigint, _entry int")
     )
-    index = machine.index
-    start = machine.start
-
-    def entry_states(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_seg")
-        state, entries = start, []
-        for ends in pdf["_ends"]:
-            entries.append(state)
-            state = ends[index[state]]
-        return pd.DataFrame({key: pdf[key].to_numpy(), "_seg": pdf["_seg"].to_numpy(), "_entry": entries})
-
-    entries = summaries.groupBy(key).applyInPandas(entry_states, f"{key} string, _seg bigint, _entry string")
     replay = (
         base.join(entries, [key, "_seg"], "inner")
         .repartition("_seg", key)

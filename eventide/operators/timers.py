@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import segment_of
+from eventide.operators.ordered import complete_groups, group_layout, segment_of
 
 
 def timer_rows(df: DataFrame, key: str, at: str, delay, row_id: str, out_at: str) -> DataFrame:
@@ -50,56 +50,17 @@ def timer_rows(df: DataFrame, key: str, at: str, delay, row_id: str, out_at: str
 NONE = np.iinfo(np.int64).min  # "no timer armed" in int64 arrays
 
 
-def _complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Re-chunk batches sorted by `keys` so that no group is split across two chunks.
-
-    Memory holds at most one batch plus the rows of one group.
-    """
-    rest: list[pd.DataFrame] = []
-
-    def same_group(a: pd.Series, b: pd.Series) -> bool:
-        return all(a[k] == b[k] for k in keys)
-
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        last = pdf.iloc[-1]
-        same = np.ones(len(pdf), dtype=bool)
-        for k in keys:
-            same &= (pdf[k] == last[k]).to_numpy()
-        # the last group is a suffix of the sorted batch
-        first_of_last = 0 if same.all() else len(pdf) - int(np.argmin(same[::-1]))
-        if first_of_last == 0:
-            if rest and not same_group(rest[0].iloc[0], last):
-                yield pd.concat(rest, ignore_index=True)
-                rest = []
-            rest.append(pdf)
-            continue
-        yield pd.concat(rest + [pdf.iloc[:first_of_last]], ignore_index=True)
-        rest = [pdf.iloc[first_of_last:]]
-    if rest:
-        yield pd.concat(rest, ignore_index=True)
-
-
-def _group_layout(keys: np.ndarray, segs: np.ndarray):
-    new = np.r_[True, (keys[1:] != keys[:-1]) | (segs[1:] != segs[:-1])] if len(keys) else np.zeros(0, dtype=bool)
-    gid = np.cumsum(new) - 1
-    starts = np.flatnonzero(new)
-    ends = np.r_[starts[1:], len(keys)].astype(np.int64)
-    return gid, starts, ends
-
-
 def _segment_transfers(period: int, seg_len: int, key: str, ts: str):
     """Pass 1: per (key, segment), T ranges of an armed entry timer and the exit they lead to."""
     width = seg_len + period + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _complete_groups(batches, [key, "_seg"]):
+        for chunk in complete_groups(batches, [key, "_seg"]):
             k = chunk[key].to_numpy(dtype=object)
             s = chunk["_seg"].to_numpy(dtype=np.int64)
             u = chunk[ts].to_numpy(dtype=np.int64)
             n = len(u)
-            gid, starts, ends = _group_layout(k, s)
+            gid, starts, ends = group_layout(k, s)
             lo = s[starts] * seg_len
             rel = u - lo[gid]
             comp = gid * width + rel
@@ -150,7 +111,7 @@ def _segment_entries(key: str):
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _complete_groups(batches, [key]):
+        for chunk in complete_groups(batches, [key]):
             keys = chunk[key].to_numpy(dtype=object)
             segs = chunk["_seg"].to_numpy(dtype=np.int64)
             rows = chunk["_rows"].to_numpy(dtype=np.int64)
@@ -198,10 +159,10 @@ def _segment_firings(period: int, seg_len: int, key: str, ts: str):
     width = seg_len + period + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _complete_groups(batches, [key, "_seg"]):
+        for chunk in complete_groups(batches, [key, "_seg"]):
             k = chunk[key].to_numpy(dtype=object)
             s = chunk["_seg"].to_numpy(dtype=np.int64)
-            gid, starts, ends = _group_layout(k, s)
+            gid, starts, ends = group_layout(k, s)
             # the first row of every group is its entry row (_kind 0); data rows follow
             entry = chunk["_entry"].to_numpy(dtype=np.int64, na_value=NONE)[starts]
             carry = chunk["_carry"].to_numpy(dtype=np.int64, na_value=0)[starts]

@@ -31,21 +31,29 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_feed(spark, data_dir).where(F.col("status") == CLEAN)
 
 
-def write_parsed_feed(parsed: DataFrame, clean_path: str, quarantine_path: str, mode: str = "append") -> None:
-    """Clean clicks to the click table, dirty lines (raw text kept) to the quarantine table."""
-    parsed.where(F.col("status") == CLEAN).select("msg_offset", "user_name", "url", "ts", "event_time").write.mode(mode).parquet(clean_path)
-    parsed.where(F.col("status") == DIRTY).select("msg_offset", "raw").write.mode(mode).parquet(quarantine_path)
+def write_parsed_feed(parsed: DataFrame, path: str, mode: str = "append") -> None:
+    """Clean clicks and quarantined dirty lines in one pass, as one table partitioned by status.
+
+    `<path>/status=clean` is the click table (typed fields and the raw line),
+    `<path>/status=dirty` the quarantine (raw text; typed fields are null).
+    """
+    parsed.select("msg_offset", "user_name", "url", "ts", "event_time", "raw", "status").write.mode(mode).partitionBy(
+        "status"
+    ).parquet(path)
+
+
+PARSED_SCHEMA = "msg_offset bigint, user_name string, url string, ts bigint, event_time timestamp, raw string, status string"
 
 
 def parse_click_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with status clean/dirty, typed fields for clean lines and the raw text.
 
-    Also writes the clean clicks and the quarantined dirty lines as two tables.
+    The lines are parsed once and written as the click table (clean) and the
+    quarantine table (dirty); the result is read back from those tables.
     """
-    parsed = parsed_feed(spark, data_dir).select(*PARSED_COLUMNS)
     root = work_path(spark, "click_feed")
-    write_parsed_feed(parsed, f"{root}/clicks", f"{root}/quarantine")
-    return parsed
+    write_parsed_feed(parsed_feed(spark, data_dir), root)
+    return spark.read.schema(PARSED_SCHEMA).parquet(root).select(*PARSED_COLUMNS)
 
 
 def top_urls_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 def parse_click_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Add status, user_name, url, ts and event_time (all null on dirty lines)."""
-    fields = F.transform(split_fields(F.col(value), ","), trim_blanks)
-    user, url, ts_text = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
+    fields = split_fields(F.col(value), ",")
+    user, url, ts_text = (trim_blanks(F.get(fields, i)) for i in range(3))
     ts = parse_integer_text(ts_text)
     clean = F.coalesce((F.size(fields) == 3) & (user != "") & (url != "") & ts.isNotNull(), F.lit(False))
     return (
