@@ -89,11 +89,17 @@ def split_clicks_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_branches(c, branches).select("branch", "click_id")
 
 
-def write_click_branches(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write every branch of `split_clicks_by_user` to its own folder (branch=<name>) in one pass."""
+def write_click_branches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every branch of `split_clicks_by_user` to its own folder (branch=<name>) in one pass.
+
+    Returns the written rows read back, as (branch, click_id). Without `path`
+    the folder is a fresh one under the shared checkpoint folder.
+    """
     c = clicks(spark, data_dir)
     branches = [("crawler", F.col("user_name") == CRAWLER), ("cart", F.col("url") == "./cart")]
-    write_partitioned(split_branches(c, branches), path, ["branch"], mode="overwrite")
+    path = path or work_path(spark, "click_branches")
+    write_partitioned(split_branches(c, branches).select("branch", "click_id"), path, ["branch"], mode="overwrite")
+    return spark.read.schema("click_id bigint, branch string").parquet(path).select("branch", "click_id")
 
 
 def route_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +118,11 @@ def route_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("click_id", "route", query.alias("query"))
 
 
-def write_click_routes(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Deliver each route of `route_clicks` to its own folder (route=<name>) in one pass."""
+def write_click_routes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Deliver each route of `route_clicks` to its own folder (route=<name>) in one pass; rows read back."""
+    path = path or work_path(spark, "click_routes")
     write_partitioned(route_clicks(spark, data_dir), path, ["route"], mode="overwrite")
+    return spark.read.schema("click_id bigint, query string, route string").parquet(path).select("click_id", "route", "query")
 
 
 SQL_USER_URL_COUNTS = """

@@ -97,4 +97,9 @@ JOBS: dict[str, Job] = {
     "read_wide_rows": cells.read_wide_rows,
     "profile_struct_columns": cells.profile_struct_columns,
     "behavior_log_clean": behavior.behavior_log_clean,
+    "too_late_clicks": clicks.too_late_clicks,
+    "write_click_branches": clicks.write_click_branches,
+    "write_click_routes": clicks.write_click_routes,
+    "dedupe_clicks_stream": streams.dedupe_clicks_stream,
+    "global_top_users_stream": streams.global_top_users_stream,
 }
