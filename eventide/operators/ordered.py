@@ -41,7 +41,11 @@ def segment_of_time(col: Column, size_ms: int) -> Column:
 
 @dataclass(frozen=True)
 class Agg:
-    """A running aggregate: kind is count, sum, max, min, first, min_struct or max_struct."""
+    """A running aggregate: kind is count, sum, max, min, first, min_struct, max_struct or prev.
+
+    `prev` is the value of the key's previous row in order (null for the
+    first row), i.e. `lag(col, 1)` over the whole key.
+    """
 
     name: str
     kind: str
@@ -62,8 +66,11 @@ def running(
     """
     keys = list(keys)
     base = df.withColumn(SEG, seg)
-    w_in = Window.partitionBy(*keys, SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w_seg = Window.partitionBy(*keys, SEG).orderBy(*order)
+    w_in = w_seg.rowsBetween(Window.unboundedPreceding, 0)
     local = base
+    if any(a.kind == "prev" for a in aggs):
+        local = local.withColumn("_pos", F.row_number().over(w_seg))
     summary_cols = [F.count(F.lit(1)).alias("_n")]
     for a in aggs:
         lc = f"_l_{a.name}"
@@ -82,6 +89,9 @@ def running(
         elif a.kind == "first":
             local = local.withColumn(lc, F.first(a.col).over(w_in))
             summary_cols.append(F.min_by(a.col, F.struct(*order)).alias(f"_s_{a.name}"))
+        elif a.kind == "prev":
+            local = local.withColumn(lc, F.lag(a.col, 1).over(w_seg))
+            summary_cols.append(F.max_by(a.col, F.struct(*order)).alias(f"_s_{a.name}"))
         else:
             raise ValueError(f"unknown running aggregate kind {a.kind}")
 
@@ -98,6 +108,9 @@ def running(
             carry_cols.append(F.min(s).over(w_prev).alias(f"_c_{a.name}"))
         elif a.kind == "first":
             carry_cols.append(F.first(s).over(w_prev).alias(f"_c_{a.name}"))
+        elif a.kind == "prev":
+            # the last row of the nearest earlier segment (summaries exist only for non-empty ones)
+            carry_cols.append(F.last(s).over(w_prev).alias(f"_c_{a.name}"))
     carry = summary.select(*keys, SEG, *carry_cols)
 
     out = local.join(carry, [*keys, SEG], "inner")
@@ -113,10 +126,12 @@ def running(
         elif a.kind in ("min", "min_struct"):
             # On ties the carried value, from earlier rows, stays.
             val = F.when(cc.isNull(), lc).when(lc.isNull(), cc).when(lc < cc, lc).otherwise(cc)
+        elif a.kind == "prev":
+            val = F.when(F.col("_pos") == 1, cc).otherwise(lc)
         else:  # first
             val = F.when(has_prev, cc).otherwise(lc)
         out = out.withColumn(a.name, val)
-    drop = [SEG, "_carry_rows"] + [f"_l_{a.name}" for a in aggs] + [f"_c_{a.name}" for a in aggs]
+    drop = [SEG, "_carry_rows", "_pos"] + [f"_l_{a.name}" for a in aggs] + [f"_c_{a.name}" for a in aggs]
     return out.drop(*drop)
 
 

@@ -440,11 +440,10 @@ def moving_average_ts(spark: SparkSession, data_dir: str, rows: int = 3) -> Data
 def expiring_last_click(spark: SparkSession, data_dir: str, ttl: int = 3_600_000) -> DataFrame:
     """Per click, the user's previous click, forgotten when more than `ttl` ms older."""
     c = timed_user_clicks(spark, data_dir).select("click_id", "user_name", "url", "ts")
-
-    def build(d, w):
-        return d.withColumn("_pu", F.lag("url").over(w)).withColumn("_pt", F.lag("ts").over(w))
-
-    out = lookback(c, ["user_name"], ["ts", "click_id"], segment_of(F.col("ts"), KEY_SEGMENT_MS), 1, build)
+    out = running(
+        c, ["user_name"], _by_ts(), segment_of(F.col("ts"), KEY_SEGMENT_MS),
+        [Agg("_pu", "prev", F.col("url")), Agg("_pt", "prev", F.col("ts"))],
+    )
     fresh = F.col("_pt").isNotNull() & (F.col("ts") - F.col("_pt") <= ttl)
     return out.select(
         "click_id", "user_name", F.when(fresh, F.col("_pu")).alias("last_url"), F.when(fresh, F.col("_pt")).alias("last_ts")
@@ -468,16 +467,12 @@ def running_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segment_of(F.col("ts"), KEY_SEGMENT_MS)
     per_user = running(
         rows, ["user_name"], _by_ts(), seg,
-        [Agg("_visits", "sum", F.col("_m")), Agg("first_url", "first", F.col("url"))],
+        [Agg("_visits", "sum", F.col("_m")), Agg("first_url", "first", F.col("url")),
+         Agg("_pu", "prev", F.col("url")), Agg("_pt", "prev", F.col("ts"))],
     )
     keyed = per_user.withColumn("_un", F.col("url").isNull()).withColumn("_uv", F.coalesce(F.col("url"), F.lit("")))
     per_url = running(keyed, ["user_name", "_un", "_uv"], _by_ts(), seg, [Agg("_url_count", "sum", F.col("_m"))])
-
-    def build(d, w):
-        return d.withColumn("_pu", F.lag("url").over(w)).withColumn("_pt", F.lag("ts").over(w))
-
-    prev = lookback(per_url.drop("_un", "_uv"), ["user_name"], ["ts", "click_id"], seg, 1, build)
-    copies = prev.withColumn("_j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m") - 1)))
+    copies = per_url.withColumn("_j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m") - 1)))
     visits = F.col("_visits") - F.col("_m") + 1 + F.col("_j")
     first_copy = F.col("_j") == 0
     return copies.select(
@@ -493,11 +488,10 @@ def running_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dynamic_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks whose previous and current URLs equal the action pair of the rule in force at the click."""
     c = timed_user_clicks(spark, data_dir).select("click_id", "user_name", "url", "ts")
-
-    def build(d, w):
-        return d.withColumn("_prev_url", F.lag("url").over(w)).withColumn("prev_click_id", F.lag("click_id").over(w))
-
-    pairs = lookback(c, ["user_name"], ["ts", "click_id"], segment_of(F.col("ts"), KEY_SEGMENT_MS), 1, build)
+    pairs = running(
+        c, ["user_name"], _by_ts(), segment_of(F.col("ts"), KEY_SEGMENT_MS),
+        [Agg("_prev_url", "prev", F.col("url")), Agg("prev_click_id", "prev", F.col("click_id"))],
+    )
     pairs = pairs.where(F.col("prev_click_id").isNotNull())
     rules = read_table(spark, data_dir, "action_rules")
     joined = rules_in_force(pairs, F.timestamp_millis("ts"), rules, "effective_from", "rule_id")

@@ -26,14 +26,17 @@ def test_running_matches_plain_windows(spark):
     got = running(
         df, ["k"], [F.col("t"), F.col("id")], seg,
         [Agg("n", "count"), Agg("s", "sum", F.col("v")), Agg("mx", "max", F.col("v")), Agg("mn", "min", F.col("v")),
-         Agg("f", "first", F.col("v")), Agg("best", "min_struct", F.struct("v", "id"))],
+         Agg("f", "first", F.col("v")), Agg("best", "min_struct", F.struct("v", "id")), Agg("pv", "prev", F.col("v")),
+         Agg("pid", "prev", F.col("id"))],
     )
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select(
         "id", F.count(F.lit(1)).over(w).alias("n"), F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("mx"),
         F.min("v").over(w).alias("mn"), F.first("v").over(w).alias("f"), F.min(F.struct("v", "id")).over(w).alias("best"),
+        F.lag("v").over(Window.partitionBy("k").orderBy("t", "id")).alias("pv"),
+        F.lag("id").over(Window.partitionBy("k").orderBy("t", "id")).alias("pid"),
     )
-    cols = ["id", "n", "s", "mx", "mn", "f", "best"]
+    cols = ["id", "n", "s", "mx", "mn", "f", "best", "pv", "pid"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
 
 
