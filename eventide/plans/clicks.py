@@ -588,6 +588,21 @@ def write_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("user_name string, cnt bigint").json(path)
 
 
+def csv_click_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks (user_name, url, ts) written as a headerless CSV table and read back typed, with a status.
+
+    The text format keeps no outer blanks: fields are trimmed when read, so a
+    name's trailing blank does not survive it, and empty fields read as null.
+    """
+    from eventide.sinks.files import write_csv
+    from eventide.sources.csv import read_csv_table
+    from eventide.sources.schemas import CLICK_LINE
+
+    path = work_path(spark, "click_csv")
+    write_csv(clicks(spark, data_dir).select("user_name", "url", "ts"), path)
+    return read_csv_table(spark, path, CLICK_LINE)
+
+
 def dedupe_clicks_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the de-duplicated clicks to a table and read it back."""
     path = work_path(spark, "clicks_deduped")

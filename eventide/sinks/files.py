@@ -1,4 +1,4 @@
-"""File outputs: text part files, JSON lines, and tables partitioned by columns."""
+"""File outputs: text part files, JSON lines, headerless CSV, and tables partitioned by columns."""
 
 from __future__ import annotations
 
@@ -20,6 +20,21 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Headerless CSV part files; values are written as they are (no trimming), nulls as empty fields.
+
+    Fields holding the separator or quotes are quoted, so any text survives;
+    `eventide.sources.csv.read_csv_table` reads the files back with a schema.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "append", fmt: str = "parquet") -> None:
     """Write a table partitioned by `columns` (static append or full overwrite)."""
     df.write.mode(mode).format(fmt).partitionBy(*columns).save(path)
@@ -28,3 +43,23 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: st
 def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in `df`; all other partitions stay untouched."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).partitionBy(*columns).save(path)
+
+
+def write_console(df: DataFrame, label: str, rows: int = 20, output_mode: str = "append", checkpoint: str | None = None):
+    """Print a labeled preview: `show` for a batch frame, the console sink for a stream.
+
+    For a stream the started query is returned; pass `output_mode` 'update'
+    or 'complete' for an aggregation (an updating table), and `checkpoint`
+    to let it resume.
+    """
+    if not df.isStreaming:
+        print(f"== {label} ==")
+        df.show(rows, truncate=False)
+        return None
+    writer = (
+        df.writeStream.format("console").outputMode(output_mode).queryName(label)
+        .option("truncate", "false").option("numRows", rows)
+    )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()

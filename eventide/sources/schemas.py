@@ -10,6 +10,7 @@ def _struct(*fields):
 
 
 CLICK_EVENTS = _struct(("click_id", L), ("user_name", S), ("url", S), ("ts", L), ("ingest_time", TS))
+CLICK_LINE = _struct(("user_name", S), ("url", S), ("ts", L))
 CLICK_FEED = _struct(("msg_offset", L), ("shard", I), ("value", S), ("arrival", TS))
 LOGIN_EVENTS = _struct(("login_id", L), ("user_id", S), ("ip", S), ("event_type", S), ("ts", L))
 ORDER_EVENTS = _struct(("event_id", L), ("user_id", S), ("order_id", S), ("event_type", S), ("ts", L))
