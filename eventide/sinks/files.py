@@ -35,14 +35,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "append", fmt: str = "parquet") -> None:
-    """Write a table partitioned by `columns` (static append or full overwrite)."""
-    df.write.mode(mode).format(fmt).partitionBy(*columns).save(path)
+def write_partitioned(
+    df: DataFrame, path: str, columns: Sequence[str], mode: str = "append", fmt: str = "parquet", rebalance: bool = True
+) -> None:
+    """Write a table partitioned by `columns` (static append or full overwrite).
+
+    With `rebalance`, rows are first rebalanced by the partition columns:
+    adaptive execution then sizes output files near its advisory partition
+    size, splitting a hot partition value over several files and merging
+    small ones, instead of every input task writing a small file into every
+    partition folder.
+    """
+    _balanced(df, columns, rebalance).write.mode(mode).format(fmt).partitionBy(*columns).save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet") -> None:
+def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet", rebalance: bool = True) -> None:
     """Replace only the partitions present in `df`; all other partitions stay untouched."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).partitionBy(*columns).save(path)
+    (
+        _balanced(df, columns, rebalance).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .format(fmt).partitionBy(*columns).save(path)
+    )
+
+
+def _balanced(df: DataFrame, columns: Sequence[str], rebalance: bool) -> DataFrame:
+    return df.hint("rebalance", *columns) if rebalance and not df.isStreaming else df
 
 
 def write_console(df: DataFrame, label: str, rows: int = 20, output_mode: str = "append", checkpoint: str | None = None):
