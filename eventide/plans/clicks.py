@@ -27,10 +27,14 @@ from eventide.sinks.files import write_partitioned
 from eventide.session import work_path
 from eventide.sources.tables import read_table
 
-# Ordered per-user scans are cut into segments of this many ms of their order
-# time; global (all-user) scans into smaller ones. See eventide.operators.ordered.
-KEY_SEGMENT_MS = 600_000
-GLOBAL_SEGMENT_MS = 60_000
+# Ordered per-key scans are cut into segments of this many ms of their order
+# time; global (all-key) scans into smaller ones. See eventide.operators.ordered.
+# One segment is one window partition, so size them for the busiest key at the
+# target volume: a key holding a third of 100 TB of week-long clicks puts about
+# 3 GB into a one-minute segment, which a task sorts with spilling; all of a
+# week's clicks put under 2 GB into a ten-second global segment.
+KEY_SEGMENT_MS = 60_000
+GLOBAL_SEGMENT_MS = 10_000
 
 CRAWLER = "promo_crawler"
 

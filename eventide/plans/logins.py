@@ -9,7 +9,8 @@ from eventide.operators.ordered import segment_of
 from eventide.operators.patterns import StateMachine, consecutive, run_state_machine
 from eventide.sources.tables import read_table
 
-KEY_SEGMENT_MS = 600_000
+# Per-user scans run on one-minute segments of event time (see eventide.plans.clicks).
+KEY_SEGMENT_MS = 60_000
 
 # Login states: two failures are tolerated, the third and every further one alerts.
 LOGIN_MACHINE = StateMachine(
