@@ -623,9 +623,8 @@ def buffered_delivery(spark: SparkSession, data_dir: str, group_size: int = 10)
     from eventide.sinks.external import FileDropClient, deliver_in_groups
 
     folder = work_path(spark, "deliveries")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
     rows = clicks(spark, data_dir).select("click_id", "user_name", "url", "ts")
-    deliver_in_groups(rows, group_size, lambda: FileDropClient(local))
+    deliver_in_groups(rows, group_size, lambda: FileDropClient(folder))
     schema = (
         "batch bigint, partition int, group bigint, "
         "rows array<struct<click_id: bigint, user_name: string, url: string, ts: bigint>>"

@@ -143,7 +143,8 @@ class FileDropClient:
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        # a file: URI (as Spark settings hold them) names a local or mounted path
+        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
         self._fh = None
         self._tmp = None
         self._final = None
