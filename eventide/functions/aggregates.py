@@ -21,8 +21,10 @@ def weighted_average(value: Column, weight: Column) -> Column:
     """
     num = F.sum(value.cast("decimal(38,0)") * weight.cast("decimal(38,0)"))
     den = F.sum(weight.cast("decimal(38,0)"))
-    q = num / den
-    truncated = F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q))
+    # The remainder takes the dividend's sign, so num - num % den is the
+    # truncated multiple of den and the division below is exact (a decimal
+    # quotient rounded to a few places could round up to the next integer).
+    truncated = (num - num % den) / den
     return F.when(den != 0, truncated).cast("bigint")
 
 
