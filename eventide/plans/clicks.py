@@ -10,14 +10,14 @@ on (key, time segment) partitions, see `eventide.operators.ordered`.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import after_first, before_first, register_string_hash, split_fields, string_hash
 from eventide.functions.time import floor_to
 from eventide.operators import ranking, windows
 from eventide.operators.joins import rules_in_force
-from eventide.operators.lateness import TOO_LATE, tag_late
+from eventide.operators.lateness import LATE_ACCEPTED, ON_TIME, TOO_LATE, tag_late
 from eventide.operators.ordered import Agg, running, segment_of, segment_of_time
 from eventide.operators.routing import expand_rows, redistribute, route_first_match, split_branches
 from eventide.operators.running import count_changelog, lookback, running_leader
@@ -552,6 +552,35 @@ def late_tolerant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts a late-tolerant 10-second window emits, in the order it emits them.
+
+    At its close (the watermark passes its end) a window emits the count of
+    its on-time clicks; every accepted late click then emits the corrected
+    count. On-time clicks all arrive before the close, so the close count is
+    the on-time count and the n-th late click's count is that plus n. A
+    window without on-time clicks emits nothing at its close. Rows: url,
+    window_start, window_end, kind ('close' or 'late'), click_id (of the late
+    click), cnt; the last count of a window equals `late_tolerant_counts`.
+    """
+    tagged = _arrival_tagged(spark, data_dir).where(F.col("url").isNotNull() & (F.col("tag") != TOO_LATE))
+    on_time = tagged.where(F.col("tag") == ON_TIME).groupBy("url", "_ws").agg(F.count(F.lit(1)).alias("_on"))
+    closes = on_time.select("url", "_ws", F.lit("close").alias("kind"), F.lit(None).cast("bigint").alias("click_id"), F.col("_on").alias("cnt"))
+    arrival = Window.partitionBy("url", "_ws").orderBy("ingest_time", "click_id")
+    late = (
+        tagged.where(F.col("tag") == LATE_ACCEPTED)
+        .join(on_time, ["url", "_ws"], "left")
+        .select(
+            "url", "_ws", F.lit("late").alias("kind"), "click_id",
+            (F.coalesce(F.col("_on"), F.lit(0)) + F.row_number().over(arrival)).alias("cnt"),
+        )
+    )
+    return closes.unionByName(late).select(
+        "url", F.timestamp_millis("_ws").alias("window_start"), F.timestamp_millis(F.col("_ws") + 10_000).alias("window_end"),
+        "kind", "click_id", F.col("cnt").cast("bigint").alias("cnt"),
+    )
+
+
 # ---------------------------------------------------------------- table writes
 
 

@@ -98,6 +98,7 @@ JOBS: dict[str, Job] = {
     "profile_struct_columns": cells.profile_struct_columns,
     "behavior_log_clean": behavior.behavior_log_clean,
     "too_late_clicks": clicks.too_late_clicks,
+    "late_window_updates": clicks.late_window_updates,
     "csv_click_table": clicks.csv_click_table,
     "write_click_branches": clicks.write_click_branches,
     "write_click_routes": clicks.write_click_routes,

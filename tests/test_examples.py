@@ -1,5 +1,7 @@
 """Worked examples: small hand-built inputs with known answers, including odd rows."""
 
+import datetime as dt
+
 from eventide.plans import clicks, feed, logins, orders
 from tables import at, write_tables
 
@@ -45,6 +47,12 @@ def test_tag_late_example(spark):
     assert tags == {0: "on_time", 1: "on_time", 2: "late_accepted", 3: "on_time", 4: "too_late"}
     counts = {(r.url, r.window_start): r.cnt for r in clicks.late_tolerant_counts(spark, d).collect()}
     assert counts[("./home", at(0).replace(tzinfo=None))] == 2
+    updates = sorted(
+        (int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.kind, r.click_id, r.cnt)
+        for r in clicks.late_window_updates(spark, d).collect()
+    )
+    # window 0 closes with one click and is corrected by the late click at 5 s; 6 s is too late
+    assert updates == [(0, "close", None, 1), (0, "late", 2, 2), (10, "close", None, 1), (70, "close", None, 1)]
 
 
 def test_periodic_counts_example_and_model(spark):
