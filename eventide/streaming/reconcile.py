@@ -6,9 +6,9 @@ their arrival order. The step is the batch rule (`eventide.operators.reconcile`)
 one waiting notice; a notice of the other source within the tolerance matches
 it; a notice of the same source replaces it; a waiting notice whose deadline
 (its ts + tolerance) passes unmatched is emitted then, as app-only or
-provider-only. Event-time timers at each notice's time and at the waiting
-notice's deadline drive the steps, so every outcome is emitted once, when the
-watermark shows it can no longer change.
+provider-only. Event-time timers at the buffered notices' times and at the
+waiting notice's deadline drive the steps, so every outcome is emitted once,
+when the watermark shows it can no longer change.
 """
 
 from __future__ import annotations
@@ -25,7 +25,18 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 OUTCOMES = "pay_id long, order_id string, source string, outcome string, partner_pay_id long"
 
 
+BOOK = f"pending array<struct<{NOTICE.replace(' long', ': long').replace(' string', ': string')}>>, waiting struct<{NOTICE.replace(' long', ': long').replace(' string', ': string')}>"
+
+
 class _Reconciler(StatefulProcessor):
+    """Per order, one state value: the buffered notices and the waiting notice.
+
+    Each state or timer call is a round trip to the JVM, so a batch of input
+    costs one read, one write and one timer (at its latest notice), and a
+    firing one read and one write; a firing steps every buffered notice the
+    watermark has passed, not only those at its own time.
+    """
+
     def __init__(self, tolerance: int, left_source: str, left_label: str, right_label: str):
         self.tolerance = tolerance
         self.left_source = left_source
@@ -33,28 +44,39 @@ class _Reconciler(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.pending = handle.getListState("pending", NOTICE)
-        self.waiting = handle.getValueState("waiting", NOTICE)
+        self.book = handle.getValueState("book", BOOK)
+
+    def _load(self):
+        if not self.book.exists():
+            return [], None
+        pending, waiting = self.book.get()
+        return [tuple(n) for n in (pending or [])], (tuple(waiting) if waiting is not None else None)
 
     def _unmatched(self, order_id, notice) -> tuple:
         label = self.labels[0] if notice[1] == self.left_source else self.labels[1]
         return (notice[0], order_id, notice[1], label, None)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pending, waiting = self._load()
+        latest = None
         for pdf in rows:
-            notices = list(zip(pdf["pay_id"].tolist(), pdf["source"].tolist(), pdf["ts"].tolist()))
-            self.pending.appendList(notices)
-            for t in {n[2] for n in notices}:
-                self.handle.registerTimer(int(t))
+            new = list(zip(pdf["pay_id"].tolist(), pdf["source"].tolist(), pdf["ts"].tolist()))
+            pending.extend(new)
+            top = max(n[2] for n in new)
+            latest = top if latest is None else max(latest, top)
+        self.book.update((pending, waiting))
+        if latest is not None:
+            self.handle.registerTimer(int(latest))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         order_id = key[0]
-        upto = expiredTimerInfo.getExpiryTimeInMs()
-        pending = sorted((tuple(r) for r in self.pending.get()), key=lambda n: (n[2], n[0])) if self.pending.exists() else []
+        # every notice with ts below the watermark has arrived (later ones are dropped as late)
+        upto = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs() - 1)
+        pending, waiting = self._load()
+        pending.sort(key=lambda n: (n[2], n[0]))
         ready = [n for n in pending if n[2] <= upto]
         rest = [n for n in pending if n[2] > upto]
-        waiting = tuple(self.waiting.get()) if self.waiting.exists() else None
         out = []
         for n in ready:
             if waiting is not None and n[2] > waiting[2] + self.tolerance:
@@ -71,14 +93,12 @@ class _Reconciler(StatefulProcessor):
         if waiting is not None and waiting[2] + self.tolerance < upto and not any(n[2] <= waiting[2] + self.tolerance for n in rest):
             out.append(self._unmatched(order_id, waiting))
             waiting = None
-        self.pending.clear()
-        if rest:
-            self.pending.put(rest)
-        if waiting is not None:
-            self.waiting.update(waiting)
-            self.handle.registerTimer(int(waiting[2] + self.tolerance) + 1)
+        if rest or waiting is not None:
+            self.book.update((rest, waiting))
+            if waiting is not None:
+                self.handle.registerTimer(int(waiting[2] + self.tolerance) + 1)
         else:
-            self.waiting.clear()
+            self.book.clear()
         if out:
             yield pd.DataFrame(out, columns=["pay_id", "order_id", "source", "outcome", "partner_pay_id"]).astype(
                 {"partner_pay_id": "Int64"}
