@@ -6,8 +6,9 @@ execution with skew-join splitting, and ANSI-safe parsing via `try_` functions.
 
 `work_path` hands out folders for job outputs and lineage cuts. They live
 under the cluster's shared checkpoint folder (`spark.checkpoint.dir`), never in
-a machine-local temporary folder, so that any executor can read what another
-one wrote and a lost executor does not lose them.
+a machine-local temporary folder on a cluster, so that any executor can read
+what another one wrote and a lost executor does not lose them. Only a
+local-mode session without that setting gets a scratch folder of its own.
 """
 
 from __future__ import annotations
@@ -33,18 +34,25 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The shared checkpoint folder named by the cluster (`spark.checkpoint.dir`).
 
-    Raises when none is configured: jobs that write intermediate or final
-    tables need a folder every executor can reach.
+    A local-mode session that names none gets a fresh scratch folder, set as
+    its checkpoint folder: all its tasks run on this machine. On a cluster a
+    machine-local folder would not be visible to other executors, so there
+    the setting is required and its absence raises.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder "
-            "(or call sparkContext.setCheckpointDir) before running jobs that write"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder "
+                "(or call sparkContext.setCheckpointDir) before running jobs that write"
+            )
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
