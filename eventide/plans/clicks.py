@@ -603,12 +603,13 @@ def write_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clicks as Event{...} text lines into part files, and read the lines back."""
     from eventide.functions.time import event_text
     from eventide.sinks.files import write_lines
+    from eventide.sources.lines import read_lines
 
     c = clicks(spark, data_dir).where(F.col("ts").isNotNull())
     lines = c.select(event_text(F.col("user_name"), F.col("url"), F.col("ts")).alias("line"))
     path = work_path(spark, "click_lines")
     write_lines(lines, "line", path, max_records_per_file=100_000)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return read_lines(spark, path).withColumnRenamed("value", "line")
 
 
 def write_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
