@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.aggregates import weighted_average
 from eventide.functions.time import floor_to, parse_datetime_text
 from eventide.operators.ranking import top_n
+from eventide.session import work_path
 from eventide.sources.tables import read_table
 
 WINDOW_MS = 600_000
@@ -60,14 +61,27 @@ def daily_gift_leaderboard(spark: SparkSession, data_dir: str, n: int = 3) -> Da
 
 
 def gift_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gift totals per host, fan and 10-minute window, each with the id of its indexed document."""
+    """Gift totals per host, fan and 10-minute window, each with the id of its indexed document.
+
+    Dirty rows go to a dirty output. The totals are written once, then
+    indexed as one document per doc_id in a document table that a rerun
+    overwrites, so reindexing replaces documents instead of adding them.
+    """
+    root = work_path(spark, "gift_window_totals")
+    dirty_gifts(spark, data_dir).write.parquet(f"{root}/dirty")
     g = valid_gifts(spark, data_dir)
     end = floor_to(F.unix_millis("event_time"), WINDOW_MS) + WINDOW_MS
     totals = g.groupBy("host_id", "fans_id", end.alias("_end")).agg(F.sum("gift_count").cast("bigint").alias("gift_count"))
-    return totals.select(
+    totals.select(
         "host_id", "fans_id", F.timestamp_millis("_end").alias("window_end"), "gift_count",
         gift_document_id(F.col("host_id"), F.col("fans_id"), F.col("_end")).alias("doc_id"),
-    )
+    ).write.parquet(f"{root}/totals")
+    written = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
+    gift_documents(written).write.mode("overwrite").parquet(f"{root}/documents")
+    return written
+
+
+TOTALS_SCHEMA = "host_id string, fans_id string, window_end timestamp, gift_count bigint, doc_id string"
 
 
 def gift_document_id(host, fan, end_ms):
