@@ -86,28 +86,33 @@ def expand_click_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def split_clicks_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Independent branches 'crawler' and 'cart' plus the remainder 'rest', as (branch, click_id)."""
+def _branches(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clicks(spark, data_dir)
     branches = [("crawler", F.col("user_name") == CRAWLER), ("cart", F.col("url") == "./cart")]
     return split_branches(c, branches).select("branch", "click_id")
 
 
+def split_clicks_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Independent branches 'crawler' and 'cart' plus the remainder 'rest', as (branch, click_id).
+
+    Each branch is written to its own output (see `write_click_branches`);
+    the rows are read back from there.
+    """
+    return write_click_branches(spark, data_dir)
+
+
 def write_click_branches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every branch of `split_clicks_by_user` to its own folder (branch=<name>) in one pass.
 
     Returns the written rows read back, as (branch, click_id). Without `path`
     the folder is a fresh one under the shared checkpoint folder.
     """
-    c = clicks(spark, data_dir)
-    branches = [("crawler", F.col("user_name") == CRAWLER), ("cart", F.col("url") == "./cart")]
     path = path or work_path(spark, "click_branches")
-    write_partitioned(split_branches(c, branches).select("branch", "click_id"), path, ["branch"], mode="overwrite")
+    write_partitioned(_branches(spark, data_dir), path, ["branch"], mode="overwrite")
     return spark.read.schema("click_id bigint, branch string").parquet(path).select("branch", "click_id")
 
 
-def route_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One route per click, first match wins: crawler, search (with its raw query text), product, main."""
+def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
     c = clicks(spark, data_dir)
     routed = route_first_match(
         c,
@@ -122,10 +127,19 @@ def route_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("click_id", "route", query.alias("query"))
 
 
+def route_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One route per click, first match wins: crawler, search (with its raw query text), product, main.
+
+    Each route is delivered to its own output (see `write_click_routes`); the
+    rows are read back from there.
+    """
+    return write_click_routes(spark, data_dir)
+
+
 def write_click_routes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Deliver each route of `route_clicks` to its own folder (route=<name>) in one pass; rows read back."""
     path = path or work_path(spark, "click_routes")
-    write_partitioned(route_clicks(spark, data_dir), path, ["route"], mode="overwrite")
+    write_partitioned(_routes(spark, data_dir), path, ["route"], mode="overwrite")
     return spark.read.schema("click_id bigint, query string, route string").parquet(path).select("click_id", "route", "query")
 
 
@@ -535,12 +549,20 @@ def _arrival_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click tagged on_time, late_accepted or too_late for its 10-second window."""
-    return _arrival_tagged(spark, data_dir).select("click_id", F.timestamp_millis("_ws").alias("window_start"), "tag")
+    """Each click tagged on_time, late_accepted or too_late for its 10-second window.
+
+    The tagged clicks are written once, partitioned by tag, so tag=too_late
+    is the side output of clicks too late for their window; the rows are read
+    back from there.
+    """
+    tagged = _arrival_tagged(spark, data_dir).select("click_id", F.timestamp_millis("_ws").alias("window_start"), "tag")
+    path = work_path(spark, "tagged_clicks")
+    write_partitioned(tagged, path, ["tag"], mode="overwrite")
+    return spark.read.schema("click_id bigint, window_start timestamp, tag string").parquet(path)
 
 
 def too_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side output of `tag_late_clicks`: clicks too late for their window."""
+    """The side output of `tag_late_clicks`: clicks too late for their window (one partition read back)."""
     return tag_late_clicks(spark, data_dir).where(F.col("tag") == TOO_LATE)
 
 
