@@ -567,9 +567,16 @@ def too_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_tolerant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views per URL and 10-second window including accepted late clicks; too-late clicks set aside."""
-    tagged = _arrival_tagged(spark, data_dir).where((F.col("tag") != TOO_LATE) & F.col("url").isNotNull())
-    return tagged.groupBy("url", "_ws").agg(F.count(F.lit(1)).alias("cnt")).select(
+    """Views per URL and 10-second window including accepted late clicks; too-late clicks set aside.
+
+    The tagged clicks are written once by tag (tag=too_late is the side
+    output); the counts read back the other two tags.
+    """
+    path = work_path(spark, "late_tolerant_clicks")
+    tagged = _arrival_tagged(spark, data_dir).where(F.col("url").isNotNull()).select("click_id", "url", "_ws", "tag")
+    write_partitioned(tagged, path, ["tag"], mode="overwrite")
+    kept = spark.read.schema("click_id bigint, url string, _ws bigint, tag string").parquet(path).where(F.col("tag") != TOO_LATE)
+    return kept.groupBy("url", "_ws").agg(F.count(F.lit(1)).alias("cnt")).select(
         "url", F.timestamp_millis("_ws").alias("window_start"), F.timestamp_millis(F.col("_ws") + 10_000).alias("window_end"), "cnt"
     )
 

@@ -31,6 +31,17 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_feed(spark, data_dir).where(F.col("status") == CLEAN)
 
 
+def quarantined_feed(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Clean lines of the feed, after the parsed lines were written once with dirty lines quarantined.
+
+    The table under the job's work folder holds status=clean and
+    status=dirty (raw text kept); the clean part is read back (a pruned read).
+    """
+    root = work_path(spark, job)
+    write_parsed_feed(parsed_feed(spark, data_dir), root)
+    return spark.read.schema(PARSED_SCHEMA).parquet(root).where(F.col("status") == CLEAN)
+
+
 def write_parsed_feed(parsed: DataFrame, path: str, mode: str = "append") -> None:
     """Clean clicks and quarantined dirty lines in one pass, as one table partitioned by status.
 
@@ -58,7 +69,7 @@ def parse_click_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_urls_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two most viewed URLs per 10-second window sliding every 5 seconds, from clean lines; written to a table."""
-    ranked = top_urls(clean_feed(spark, data_dir))
+    ranked = top_urls(quarantined_feed(spark, data_dir, "feed_top_urls_lines"))
     path = work_path(spark, "feed_top_urls")
     ranked.write.parquet(path)
     return spark.read.parquet(path)
@@ -72,14 +83,14 @@ def union_click_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages for topic events: key msg_offset, value the click's Event{...} text (clean lines only)."""
-    c = clean_feed(spark, data_dir)
+    """Messages for topic events: key msg_offset, value the click's Event{...} text; dirty lines quarantined."""
+    c = quarantined_feed(spark, data_dir, "clicks_to_topic")
     return c.select("msg_offset", event_text(F.col("user_name"), F.col("url"), F.col("ts")).alias("value"))
 
 
 def click_feed_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages with a JSON value {user_name, url, ts} per clean line, every member present."""
-    c = clean_feed(spark, data_dir)
+    """Messages with a JSON value {user_name, url, ts} per clean line, every member present; dirty lines quarantined."""
+    c = quarantined_feed(spark, data_dir, "click_feed_to_json")
     value = F.to_json(F.struct("user_name", "url", "ts"), {"ignoreNullFields": "false"})
     return c.select("msg_offset", "user_name", "url", "ts", value.alias("value"))
 
