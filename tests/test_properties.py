@@ -1,15 +1,19 @@
-"""Property tests: segmented scans equal plain per-key windows on generated inputs.
+"""Property tests on generated inputs: segmented scans equal plain per-key windows, the
+doubling scan equals step-by-step composition, and re-chunking never splits a group.
 
-Each example runs Spark jobs, so the number of examples is kept small; the
-generated rows lean on one hot key, repeated times and times below zero.
+Examples that run Spark jobs are kept few; the generated rows lean on one hot
+key, repeated times and times below zero.
 """
 
+import numpy as np
+import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Agg, running, segment_of
+from eventide.operators.ordered import Agg, complete_groups, running, segment_of
+from eventide.operators.patterns import _prefix_compose
 
 rows_strategy = st.lists(
     st.tuples(
@@ -40,3 +44,44 @@ def test_running_equals_plain_windows(spark, rows, seg):
     )
     cols = ["id", "n", "s", "f", "p", "best"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    groups=st.lists(st.lists(st.integers(min_value=0, max_value=3), min_size=1, max_size=40), min_size=1, max_size=6),
+    table=st.lists(st.lists(st.integers(min_value=0, max_value=3), min_size=4, max_size=4), min_size=4, max_size=4),
+)
+def test_doubling_scan_equals_stepwise_composition(groups, table):
+    events = [e for g in groups for e in g]
+    pos = np.array([i for g in groups for i in range(len(g))])
+    funcs = np.array([table[e] for e in events])  # row i: next state for each of four states
+    composed = _prefix_compose(funcs, pos)
+    i = 0
+    for g in groups:
+        state = list(range(4))
+        for e in g:
+            state = [table[e][s] for s in state]
+            assert list(composed[i]) == state
+            i += 1
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    sizes=st.lists(st.integers(min_value=1, max_value=9), min_size=1, max_size=12),
+    cuts=st.lists(st.integers(min_value=1, max_value=15), min_size=1, max_size=10),
+)
+def test_complete_groups_never_split_a_group(sizes, cuts):
+    keys = [k for k, n in enumerate(sizes) for _ in range(n)]
+    frame = pd.DataFrame({"k": keys, "x": range(len(keys))})
+    batches, start = [], 0
+    for c in cuts * (len(keys) // max(sum(cuts), 1) + 1):
+        if start >= len(keys):
+            break
+        batches.append(frame.iloc[start:start + c])
+        start += c
+    if start < len(keys):
+        batches.append(frame.iloc[start:])
+    chunks = list(complete_groups(iter(batches), ["k"]))
+    assert pd.concat(chunks)["x"].tolist() == list(range(len(keys)))
+    seen = [set(c["k"]) for c in chunks]
+    assert all(not (a & b) for i, a in enumerate(seen) for b in seen[i + 1:])
