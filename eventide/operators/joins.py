@@ -55,36 +55,18 @@ def window_cogroup(
 
 
 def rules_in_force(
-    events: DataFrame,
-    at: Column,
-    rules: DataFrame,
-    effective_from: str,
-    rule_id: str,
-    max_broadcast_rows: int = 100_000,
-    bucket: str = "1 day",
+    events: DataFrame, at: Column, rules: DataFrame, effective_from: str, rule_id: str, on: list[tuple[str, str]]
 ) -> DataFrame:
-    """Join each event to the rule in force at `at`: greatest effective_from <= at, none before the first.
+    """Join each event to the rule in force at `at` if the columns in `on` (event column, rule column) are equal.
 
-    A rule holds from its effective_from until the next rule's. The rule
-    table is counted first; when it is within `max_broadcast_rows` it is
-    broadcast. Beyond that, rule intervals are cut into time buckets (their
-    total length is the covered time span, so this stays linear) and joined on
-    the bucket, with the interval test as a residual condition.
+    A rule holds from its effective_from until the next rule's; no rule holds
+    before the first. The rules' columns are an equality key and the interval
+    is a further condition, so Spark chooses the join by the tables' sizes.
     """
     w = Window.orderBy(F.col(effective_from), F.col(rule_id))
-    iv = rules.withColumn("_to", F.lead(effective_from).over(w)).withColumnRenamed(effective_from, "_from")
-    ev = events.withColumn("_at", at)
-    cond_time = (ev["_at"] >= iv["_from"]) & (iv["_to"].isNull() | (ev["_at"] < iv["_to"]))
-    if rules.count() <= max_broadcast_rows:
-        return ev.join(F.broadcast(iv), cond_time, "inner").drop("_at", "_from", "_to")
-    # Bounded fallback: close the last interval just after the latest event time.
-    latest = ev.agg(F.max("_at").alias("_m")).first()["_m"]
-    if latest is None:
-        return ev.join(F.broadcast(iv.limit(0)), cond_time, "inner").drop("_at", "_from", "_to")
-    end = F.lit(latest) + F.expr("INTERVAL 1 DAY")
-    iv_b = iv.withColumn(
-        "_bi", F.explode(F.sequence(F.date_trunc("day", "_from"), F.coalesce(F.col("_to"), end), F.expr(f"INTERVAL {bucket}")))
-    )
-    ev_b = ev.withColumn("_be", F.date_trunc("day", "_at"))
-    cond = (ev_b["_be"] == iv_b["_bi"]) & (ev_b["_at"] >= iv_b["_from"]) & (iv_b["_to"].isNull() | (ev_b["_at"] < iv_b["_to"]))
-    return ev_b.join(iv_b, cond, "inner").drop("_at", "_from", "_to", "_bi", "_be")
+    spans = rules.withColumn("_to", F.lead(effective_from).over(w)).withColumnRenamed(effective_from, "_from")
+    timed = events.withColumn("_at", at)
+    matches = (F.col("_at") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("_at") < F.col("_to")))
+    for event_column, rule_column in on:
+        matches &= timed[event_column] == spans[rule_column]
+    return timed.join(spans, matches).drop("_at", "_from", "_to")

@@ -145,16 +145,15 @@ def write_click_routes(spark: SparkSession, data_dir: str, path: str | None = No
 
 SQL_USER_URL_COUNTS = """
 SELECT url, COUNT(*) AS cnt
-FROM clicks
-WHERE user_name = '{user}'
+FROM {clicks}
+WHERE user_name = :user
 GROUP BY url
 """
 
 
 def sql_user_url_counts(spark: SparkSession, data_dir: str, user: str = CRAWLER) -> DataFrame:
-    """Per-URL click counts of one user, in SQL over a temporary view `clicks`."""
-    clicks(spark, data_dir).createOrReplaceTempView("clicks")
-    return spark.sql(SQL_USER_URL_COUNTS.format(user=user.replace("'", "''")))
+    """Per-URL click counts of one user, in SQL over the clicks; the name is passed as a parameter."""
+    return spark.sql(SQL_USER_URL_COUNTS, args={"user": user}, clicks=clicks(spark, data_dir))
 
 
 def api_user_url_counts(spark: SparkSession, data_dir: str, user: str = CRAWLER) -> DataFrame:
@@ -512,9 +511,9 @@ def dynamic_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pairs = pairs.where(F.col("prev_click_id").isNotNull())
     rules = read_table(spark, data_dir, "action_rules")
-    joined = rules_in_force(pairs, F.timestamp_millis("ts"), rules, "effective_from", "rule_id")
-    hit = (F.col("_prev_url") == F.col("action1")) & (F.col("url") == F.col("action2"))
-    return joined.where(hit).select("click_id", "user_name", "prev_click_id", "rule_id")
+    actions = [("_prev_url", "action1"), ("url", "action2")]
+    joined = rules_in_force(pairs, F.timestamp_millis("ts"), rules, "effective_from", "rule_id", actions)
+    return joined.select("click_id", "user_name", "prev_click_id", "rule_id")
 
 
 # ---------------------------------------------------------------- timers and late data

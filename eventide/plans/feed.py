@@ -69,7 +69,8 @@ def parse_click_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_urls_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two most viewed URLs per 10-second window sliding every 5 seconds, from clean lines; written to a table."""
-    ranked = top_urls(quarantined_feed(spark, data_dir, "feed_top_urls_lines"))
+    timed = quarantined_feed(spark, data_dir, "feed_top_urls_lines").where("event_time IS NOT NULL")
+    ranked = top_urls(timed)
     path = work_path(spark, "feed_top_urls")
     ranked.write.parquet(path)
     return spark.read.parquet(path)
@@ -83,8 +84,11 @@ def union_click_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages for topic events: key msg_offset, value the click's Event{...} text; dirty lines quarantined."""
-    c = quarantined_feed(spark, data_dir, "clicks_to_topic")
+    """Messages for topic events: key msg_offset, value the click's Event{...} text; dirty lines quarantined.
+
+    A click whose time no timestamp can hold has no such text and is left out.
+    """
+    c = quarantined_feed(spark, data_dir, "clicks_to_topic").where("event_time IS NOT NULL")
     return c.select("msg_offset", event_text(F.col("user_name"), F.col("url"), F.col("ts")).alias("value"))
 
 

@@ -34,8 +34,15 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.load(path)
 
 
+#: Milliseconds of the years 1 to 9999, which a timestamp can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def parse_click_lines(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add status, user_name, url, ts and event_time (all null on dirty lines)."""
+    """Add status, user_name, url, ts and event_time (all null on dirty lines).
+
+    A time outside the years 1 to 9999 keeps its line clean, with a null event_time.
+    """
     fields = split_fields(F.col(value), ",")
     user, url, ts_text = (trim_blanks(F.get(fields, i)) for i in range(3))
     ts = parse_integer_text(ts_text)
@@ -46,6 +53,6 @@ def parse_click_lines(df: DataFrame, value: str = "value") -> DataFrame:
         .withColumn("user_name", F.when(F.col("_clean"), user))
         .withColumn("url", F.when(F.col("_clean"), url))
         .withColumn("ts", F.when(F.col("_clean"), ts))
-        .withColumn("event_time", F.timestamp_millis(F.col("ts")))
+        .withColumn("event_time", F.when(F.col("ts").between(FIRST_MS, LAST_MS), F.timestamp_millis("ts")))
         .drop("_clean")
     )

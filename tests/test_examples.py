@@ -58,8 +58,8 @@ def test_tag_late_example(spark):
 def test_periodic_counts_example_and_model(spark):
     import random
 
-    # Mary at 1, 6, 11 s reports 3 at 11 s.
-    rows = [click(1, "Mary", "./home", 1000), click(2, "Mary", "./home", 6000), click(3, "Mary", "./home", 11000)]
+    # Ines clicks at 2, 5 and 30 s: the timer set at 2 s reports two clicks at 12 s.
+    rows = [click(1, "Ines", "./fav", 2000), click(2, "Ines", "./pay", 5000), click(3, "Ines", "./fav", 30000)]
     rng = random.Random(7)
     cid = 10
     for user in ["a", "b", "hot"]:
@@ -87,33 +87,34 @@ def test_periodic_counts_example_and_model(spark):
     for user in {r[1] for r in rows}:
         expected += [(user, t, c) for t, c in model([r[3] for r in rows if r[1] == user])]
     assert got == sorted(expected)
-    assert ("Mary", 11000, 3) in got
+    assert ("Ines", 12000, 2) in got
 
 
 def test_login_patterns(spark):
-    # User 1 fails at 2, 3, 5; user 2 fails at 4, 7, 8 with a success at 6 that arrives last.
+    # User 1 gets in after two failures and then fails three times. User 2's success between failures arrives last.
     rows = [
-        (1, "u1", "10.0.0.1", "fail", 2000), (2, "u1", None, "fail", 3000), (3, "u2", "10.0.0.2", "fail", 4000),
-        (4, "u1", "10.0.0.1", "fail", 5000), (5, "u2", "10.0.0.2", "fail", 7000), (6, "u2", "10.0.0.2", "fail", 8000),
-        (7, "u2", "10.0.0.2", "success", 6000), (8, "u3", "x", "fail", 1), (9, "u3", "x", "fail", 2),
+        (1, "u1", "10.0.0.1", "fail", 20000), (2, "u1", None, "fail", 31000), (3, "u1", "10.0.0.1", "success", 40000),
+        (4, "u1", "10.0.0.9", "fail", 47000), (5, "u1", None, "fail", 52000), (6, "u1", "10.0.0.1", "fail", 58000),
+        (7, "u2", "10.0.0.2", "fail", 22000), (18, "u2", "10.0.0.2", "fail", 35000), (19, "u2", None, "fail", 41000),
+        (20, "u2", "10.0.0.2", "success", 30000), (8, "u3", "x", "fail", 1), (9, "u3", "x", "fail", 2),
         (10, "u3", "x", "FAIL", 3), (11, "u3", "x", "fail", 4), (12, "u4", "y", "fail", 1), (13, "u4", "y", "fail", 2),
         (14, "u4", "y", "fail", 3), (15, "u4", "y", "fail", 4), (16, "u4", "y", "fail ", 5), (17, "u4", "y", "fail", None),
     ]
     d = write_tables(spark, {"login_events": rows})
     three = sorted(tuple(r) for r in logins.login_fail_three(spark, d).collect())
-    assert three == [("u1", 1, 2, 4, 2000, 5000), ("u4", 12, 13, 14, 1, 3), ("u4", 13, 14, 15, 2, 4)]
+    assert three == [("u1", 4, 5, 6, 47000, 58000), ("u4", 12, 13, 14, 1, 3), ("u4", 13, 14, 15, 2, 4)]
     alerts = sorted(tuple(r) for r in logins.login_state_machine(spark, d).collect())
-    assert alerts == [("u1", 4, 5000), ("u4", 14, 3), ("u4", 15, 4)]
+    assert alerts == [("u1", 6, 58000), ("u4", 14, 3), ("u4", 15, 4)]
     rep = {r.first_id: [e.login_id for e in r.events] for r in logins.login_fail_repeat(spark, d).collect()}
-    assert rep == {1: [1, 2, 4], 12: [12, 13, 14], 13: [13, 14, 15]}
+    assert rep == {4: [4, 5, 6], 12: [12, 13, 14], 13: [13, 14, 15]}
 
 
 def test_order_deadlines(spark):
-    # Order 1: create 1, modify 10, pay 60. Order 2: create 2. Order 3: create 600, pay 1200.
+    # Order 1 is changed and paid in time, order 2 never paid, order 3 paid a second before its deadline.
     # Order 4: pay exactly 15 minutes after create (a timeout). Order 5: two creates before one pay.
     rows = [
-        (1, "m", "o1", "create", 1000), (2, "m", "o1", "modify", 10000), (3, "m", "o1", "pay", 60000),
-        (4, "a", "o2", "create", 2000), (5, "b", "o3", "create", 600000), (6, "b", "o3", "pay", 1200000),
+        (1, "m", "o1", "create", 7000), (2, "m", "o1", "modify", 33000), (3, "m", "o1", "pay", 507000),
+        (4, "a", "o2", "create", 90000), (5, "b", "o3", "create", 1000000), (6, "b", "o3", "pay", 1899000),
         (7, "c", "o4", "create", 0), (8, "c", "o4", "pay", 900000),
         (9, "d", "o5", "create", 100), (10, "d", "o5", "create", 200), (11, "d", "o5", "pay", 300),
         (12, "e", "o6", "pay", 5), (13, "e", "o6", "create", None),
@@ -122,14 +123,14 @@ def test_order_deadlines(spark):
     paid = sorted((r.order_id, r.create_id, r.pay_id) for r in orders.order_paid_within(spark, d).collect())
     assert paid == [("o1", 1, 3), ("o3", 5, 6), ("o5", 9, 11), ("o5", 10, 11)]
     late = sorted((r.order_id, r.create_id, r.due_ts) for r in orders.order_timeouts(spark, d).collect())
-    assert late == [("o2", 4, 902000), ("o4", 7, 900000)]
+    assert late == [("o2", 4, 990000), ("o4", 7, 900000)]
 
 
 def test_reconcile_rules(spark):
     rows = [
-        (1, "o1", "app", None, 1000), (2, "o1", "provider", "success", 3000),            # matched
-        (3, "o2", "app", None, 2000),                                                   # app only
-        (4, "o3", "provider", "failed", 4000),                                          # provider only
+        (1, "o1", "provider", "success", 10000), (2, "o1", "app", None, 12500),          # matched, provider first
+        (3, "o2", "app", None, 61000),                                                  # app only
+        (4, "o3", "provider", "failed", 64000),                                         # provider only
         (5, "o4", "app", None, 0), (6, "o4", "provider", "SUCCESS", 5000),              # exactly at the tolerance
         (7, "o5", "app", None, 0), (8, "o5", "provider", "success", 5001),              # just past it
         (9, "o6", "app", None, 0), (10, "o6", "app", None, 1000), (11, "o6", "provider", "success", 2000),
@@ -144,3 +145,47 @@ def test_reconcile_rules(spark):
     assert got[9] == ("app_only", None) and got[10] == ("matched", 11)
     assert [got[i][0] for i in (12, 13, 14, 15)] == ["matched"] * 4 and got[13][1] == 12 and got[15][1] == 14
     assert 16 not in got
+
+
+def test_times_beyond_a_timestamp(spark):
+    rows = [(0, 0, "a, ./x, 9223372036854775807", at(0)), (1, 0, "a, ./x, -9223372036854775808", at(1)), (2, 0, "b, ./y, 5000", at(2))]
+    d = write_tables(spark, {"click_feed": rows})
+    parsed = {r.msg_offset: (r.status, r.event_time is None) for r in feed.parse_click_feed(spark, d).collect()}
+    assert parsed == {0: ("clean", True), 1: ("clean", True), 2: ("clean", False)}
+    assert {r.url for r in feed.top_urls_from_feed(spark, d).collect()} == {"./y"}
+    assert [r.msg_offset for r in feed.clicks_to_topic(spark, d).collect()] == [2]
+    assert feed.click_feed_to_json(spark, d).count() == 3
+
+
+def test_text_after_a_json_object_is_dirty(spark):
+    from eventide.plans import changes
+
+    good = '{"table":"user_info"}'
+    values = [good, good + "}", good + " and more", good + "," + good, f"[{good}]", " " + good + " ", "{}", None]
+    d = write_tables(spark, {"change_records": list(enumerate(values))})
+    routes = {r.msg_offset: r.route for r in changes.cdc_route(spark, d).collect()}
+    dirty = dict.fromkeys((1, 2, 3, 4, 7), "dirty")
+    assert routes == dirty | {0: "dwd_user_info", 5: "dwd_user_info", 6: "dwd_other"}
+
+
+def test_rules_in_force(spark):
+    # Rule 1 holds from 10 s, rule 2 from 20 s; rule 3 starts days after the last click.
+    urls = ["./a", "./b", "./a", "./b", "./c"]
+    rows = [click(i, "u", url, s * 1000) for i, (url, s) in enumerate(zip(urls, [5, 8, 12, 15, 25]))]
+    rules = [(1, "./a", "./b", at(10)), (2, "./b", "./c", at(20)), (3, "./a", "./b", at(900_000))]
+    d = write_tables(spark, {"click_events": rows, "action_rules": rules})
+    found = sorted((r.click_id, r.prev_click_id, r.rule_id) for r in clicks.dynamic_rule_match(spark, d).collect())
+    assert found == [(3, 2, 1), (4, 3, 2)]
+
+
+def test_user_name_is_not_read_as_sql(spark):
+    d = write_tables(spark, {"click_events": [click(1, "u", "./a", 1), click(2, "o'k", "./b", 2)]})
+    assert clicks.sql_user_url_counts(spark, d, "\\' OR 1=1 --").count() == 0
+    assert [r.url for r in clicks.sql_user_url_counts(spark, d, "o'k").collect()] == ["./b"]
+
+
+def test_identifiers_are_quoted_by_dialect(spark):
+    from eventide.sources.jdbc import quoted
+
+    assert quoted(spark, "jdbc:mysql://host/db", "id") == "`id`"
+    assert quoted(spark, "jdbc:derby:memory:db", "id") == '"id"'
