@@ -26,6 +26,8 @@ from eventide.sources.tables import read_table
 
 #: How the vocabulary splits text before merging: contractions, words, numbers, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Rows that a Python worker encodes at once.
+BATCH_ROWS = 1_000
 #: Characters at the end of a chunk where a pre-token may still depend on what follows.
 LOOKAHEAD = 3
 
@@ -128,6 +130,8 @@ def encode_documents(
     spread over all tasks. Null and empty texts have no ids; repeated rows and
     rows with a null id are encoded like any other.
     """
+    # Tokens take several times the memory of their text, so fewer rows go to Python at once.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     short_ids = texts.where(~long).select("doc_id", encode(F.col("text"), ranks).alias("ids"))
