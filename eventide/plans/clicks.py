@@ -23,6 +23,7 @@ from eventide.operators.routing import expand_rows, redistribute, route_first_ma
 from eventide.operators.running import count_changelog, lookback, running_leader
 from eventide.operators.tasks import map_with_resource
 from eventide.operators.timers import periodic_counts, timer_rows
+from eventide.sinks.external import folder_store, stored_values, write_documents, write_hash
 from eventide.sinks.files import write_partitioned
 from eventide.session import work_path
 from eventide.sources.tables import read_table
@@ -108,7 +109,7 @@ def write_click_branches(spark: SparkSession, data_dir: str, path: str | None =
     the folder is a fresh one under the shared checkpoint folder.
     """
     path = path or work_path(spark, "click_branches")
-    write_partitioned(_branches(spark, data_dir), path, ["branch"], mode="overwrite")
+    write_partitioned(_branches(spark, data_dir), path, ["branch"], mode="error", rebalance=False)
     return spark.read.schema("click_id bigint, branch string").parquet(path).select("branch", "click_id")
 
 
@@ -139,7 +140,7 @@ def route_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_click_routes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Deliver each route of `route_clicks` to its own folder (route=<name>) in one pass; rows read back."""
     path = path or work_path(spark, "click_routes")
-    write_partitioned(_routes(spark, data_dir), path, ["route"], mode="overwrite")
+    write_partitioned(_routes(spark, data_dir), path, ["route"], mode="error", rebalance=False)
     return spark.read.schema("click_id bigint, query string, route string").parquet(path).select("click_id", "route", "query")
 
 
@@ -279,27 +280,43 @@ def global_top_users(spark: SparkSession, data_dir: str, n: int = 2) -> DataFram
     return top.select(F.col("rank").cast("int"), "user_name", "cnt")
 
 
-def last_url_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's URL of the last received click (by ingest_time, click_id), as kept in a key-value hash."""
+def last_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's URL of the last received click (by ingest_time, click_id)."""
     c = clicks(spark, data_dir).where(F.col("user_name").isNotNull() & F.col("url").isNotNull())
     return c.groupBy("user_name").agg(F.max_by("url", F.struct("ingest_time", "click_id")).alias("url"))
 
 
-def index_click_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One search document per click id: a single field named by the user holding the URL."""
+def last_url_per_user(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Write each user's last received URL into hash clicks of the store in folder `store` (a new one without it); the hash is read back.
+
+    For a server, pass `last_urls` to `eventide.sinks.external.write_hash` with its client.
+    """
+    store = store or work_path(spark, "store")
+    write_hash(last_urls(spark, data_dir), "clicks", "user_name", "url", folder_store(store))
+    return stored_values(spark, store, "clicks").select(F.col("key").alias("user_name"), F.col("value").alias("url"))
+
+
+def click_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, body): one document per click id, a JSON object whose single field is named by the user and holds the URL, even null."""
     c = clicks(spark, data_dir).where(F.col("user_name").isNotNull()).dropDuplicates(["click_id"])
-    return c.select(
-        "click_id",
-        F.concat(F.lit("click-"), F.col("click_id").cast("string")).alias("doc_id"),
-        F.col("user_name").alias("field_name"),
-        F.col("url").alias("field_value"),
-    )
+    body = F.to_json(F.create_map("user_name", "url"), {"ignoreNullFields": "false"})
+    return c.select(F.concat(F.lit("click-"), F.col("click_id").cast("string")).alias("doc_id"), body.alias("body"))
+
 
+def index_click_documents(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Send the click documents to index clicks of the store in folder `store` (a new one without it); the index is read back.
 
-def document_bodies(docs: DataFrame) -> DataFrame:
-    """JSON bodies {field_name: field_value} for `index_click_documents` rows, nulls kept."""
-    body = F.to_json(F.create_map(F.col("field_name"), F.col("field_value")), {"ignoreNullFields": "false"})
-    return docs.select("doc_id", body.alias("body"))
+    For a server, pass `click_documents` to `eventide.sinks.external.write_documents` with its client.
+    """
+    store = store or work_path(spark, "store")
+    write_documents(click_documents(spark, data_dir), "clicks", "doc_id", "body", folder_store(store))
+    field = F.from_json("value", "map<string, string>")
+    return stored_values(spark, store, "clicks").select(
+        F.substring_index("key", "-", -1).cast("bigint").alias("click_id"),
+        F.col("key").alias("doc_id"),
+        F.map_keys(field)[0].alias("field_name"),
+        F.map_values(field)[0].alias("field_value"),
+    )
 
 
 # ---------------------------------------------------------------- windows and rankings

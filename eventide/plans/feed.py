@@ -13,6 +13,7 @@ from eventide.functions.text import tokens
 from eventide.functions.time import event_text
 from eventide.plans.clicks import clicks, top_urls
 from eventide.session import work_path
+from eventide.sinks.topics import TopicFolder, TopicServer, topic_frame
 from eventide.sources.lines import CLEAN, parse_click_lines
 from eventide.sources.tables import read_table
 
@@ -83,20 +84,29 @@ def union_click_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.unionByName(lines)
 
 
-def clicks_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages for topic events: key msg_offset, value the click's Event{...} text; dirty lines quarantined.
+def clicks_to_topic(spark: SparkSession, data_dir: str, topics: TopicServer | TopicFolder | None = None) -> DataFrame:
+    """Publish each clean click to topic events: key msg_offset, value its Event{...} text; the topic is read back.
 
-    A click whose time no timestamp can hold has no such text and is left out.
+    Dirty lines are quarantined. A click whose time no timestamp can hold has
+    no such text and is left out. Without `topics` a new folder holds the topic.
     """
+    topics = topics or TopicFolder(work_path(spark, "topics"))
     c = quarantined_feed(spark, data_dir, "clicks_to_topic").where("event_time IS NOT NULL")
-    return c.select("msg_offset", event_text(F.col("user_name"), F.col("url"), F.col("ts")).alias("value"))
+    topics.publish(topic_frame(c, F.col("msg_offset"), event_text(F.col("user_name"), F.col("url"), F.col("ts")), "events"))
+    return topics.messages(spark, "events").select(F.col("key").cast("bigint").alias("msg_offset"), "value")
 
 
-def click_feed_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages with a JSON value {user_name, url, ts} per clean line, every member present; dirty lines quarantined."""
+def click_feed_to_json(spark: SparkSession, data_dir: str, topics: TopicServer | TopicFolder | None = None) -> DataFrame:
+    """Publish each clean line to topic click_json as {user_name, url, ts}, every member present; the topic is read back.
+
+    Dirty lines are quarantined. Without `topics` a new folder holds the topic.
+    """
+    topics = topics or TopicFolder(work_path(spark, "topics"))
     c = quarantined_feed(spark, data_dir, "click_feed_to_json")
     value = F.to_json(F.struct("user_name", "url", "ts"), {"ignoreNullFields": "false"})
-    return c.select("msg_offset", "user_name", "url", "ts", value.alias("value"))
+    topics.publish(topic_frame(c, F.col("msg_offset"), value, "click_json"))
+    sent = topics.messages(spark, "click_json").withColumn("click", F.from_json("value", "user_name string, url string, ts bigint"))
+    return sent.select(F.col("key").cast("bigint").alias("msg_offset"), "click.*", "value")
 
 
 def arrival_window_word_count(spark: SparkSession, data_dir: str, size_s: int = 5, offset_s: int = 1) -> DataFrame:

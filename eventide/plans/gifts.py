@@ -14,6 +14,7 @@ from eventide.functions.aggregates import weighted_average
 from eventide.functions.time import floor_to, parse_datetime_text
 from eventide.operators.ranking import top_n
 from eventide.session import work_path
+from eventide.sinks.external import folder_store, write_documents
 from eventide.sources.tables import read_table
 
 WINDOW_MS = 600_000
@@ -60,12 +61,12 @@ def daily_gift_leaderboard(spark: SparkSession, data_dir: str, n: int = 3) -> Da
     return top.select("host_id", "day", F.col("rank").cast("int"), "fans_id", "total")
 
 
-def gift_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_window_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Gift totals per host, fan and 10-minute window, each with the id of its indexed document.
 
-    Dirty rows go to a dirty output. The totals are written once, then
-    indexed as one document per doc_id in a document table that a rerun
-    overwrites, so reindexing replaces documents instead of adding them.
+    Dirty rows go to a dirty output. The totals are written once, then sent to
+    index gifts of the store in folder `store` (a new one without it), where a
+    rerun replaces the documents of an earlier run.
     """
     root = work_path(spark, "gift_window_totals")
     dirty_gifts(spark, data_dir).write.parquet(f"{root}/dirty")
@@ -77,7 +78,7 @@ def gift_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         gift_document_id(F.col("host_id"), F.col("fans_id"), F.col("_end")).alias("doc_id"),
     ).write.parquet(f"{root}/totals")
     written = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
-    gift_documents(written).write.mode("overwrite").parquet(f"{root}/documents")
+    write_documents(gift_documents(written), "gifts", "doc_id", "body", folder_store(store or f"{root}/store"))
     return written
 
 

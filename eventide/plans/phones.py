@@ -25,13 +25,17 @@ def approx_city_distinct_phones(spark: SparkSession, data_dir: str, rsd: float =
     return s.groupBy("city_id").agg(F.approx_count_distinct("phone_hash", rsd).cast("double").alias("approx_phones"))
 
 
+def valid_stays(s: DataFrame) -> DataFrame:
+    """Stays whose enter time has 14 digits."""
+    return s.where(F.col("enter_time").rlike(r"\A\d{14}\z"))
+
+
 def first_visits(s: DataFrame) -> DataFrame:
-    """One row per (city, phone) with the enter time of its first stay; malformed enter times skipped."""
-    ok = s.where(F.col("enter_time").rlike(r"\A\d{14}\z"))
-    return ok.groupBy("city_id", "phone_hash").agg(F.min("enter_time").alias("first_enter"))
+    """One row per (city, phone) with the enter time of its first valid stay."""
+    return valid_stays(s).groupBy("city_id", "phone_hash").agg(F.min("enter_time").alias("first_enter"))
 
 
-def number_new_phones(firsts: DataFrame, offset: DataFrame | None = None) -> DataFrame:
+def number_new_phones(firsts: DataFrame) -> DataFrame:
     """Number each city's phones 1, 2, ... in order of (first_enter, phone_hash).
 
     The running count is cut into hourly segments of first_enter, so a city
@@ -39,10 +43,6 @@ def number_new_phones(firsts: DataFrame, offset: DataFrame | None = None) -> Dat
     """
     seg = F.substring("first_enter", 1, 10).cast("bigint")
     out = running(firsts, ["city_id"], [F.col("first_enter"), F.col("phone_hash")], seg, [Agg("distinct_phones", "count")])
-    if offset is not None:
-        out = out.join(offset, "city_id", "left").withColumn(
-            "distinct_phones", F.col("distinct_phones") + F.coalesce(F.col("_base"), F.lit(0))
-        ).drop("_base")
     return out.select("city_id", "phone_hash", "first_enter", "distinct_phones")
 
 

@@ -87,7 +87,7 @@ JOBS: dict[str, Job] = {
     "city_distinct_phones": streams.city_distinct_phones,
     "stream_click_feed": streams.stream_click_feed,
     "buffered_delivery": clicks.buffered_delivery,
-    "cdc_route": changes.cdc_route,
+    "cdc_route": streams.cdc_route,
     "change_record_fields": changes.change_record_fields,
     "apply_user_info_changes": changes.apply_user_info_changes,
     "apply_cell_mutations": cells.apply_cell_mutations,

@@ -9,9 +9,13 @@ run continuously and resume from their checkpoints after a stop.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.plans.changes import OTHER_TOPIC, USER_TOPIC
+from eventide.plans.phones import first_visits, number_new_phones
 from eventide.session import work_path
-from eventide.sources.schemas import CLICK_EVENTS, CLICK_FEED, PHONE_STAYS
+from eventide.sinks.topics import TopicFolder
+from eventide.sources.schemas import CHANGE_RECORDS, CLICK_EVENTS, CLICK_FEED, PHONE_STAYS
 from eventide.streaming import jobs
 from eventide.streaming.sources import stream_table_file
 
@@ -25,12 +29,32 @@ def stream_click_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("msg_offset bigint, shard int, user_name string, url string, ts bigint, arrival timestamp").parquet(f"{root}/clicks")
 
 
-def city_distinct_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New phones per city numbered in first-visit order, consumed as a stream with per-city state kept for good."""
-    root = work_path(spark, "city_phones")
+def city_distinct_phones(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """New phones per city numbered in first-visit order; the stream keeps each phone's first visit for good.
+
+    State and table are in folder `target` (a new one without it), from where a later run goes on.
+    """
+    root = target or work_path(spark, "city_phones")
     source = stream_table_file(spark, data_dir, "phone_stays", PHONE_STAYS)
     jobs.track_new_phones(source, f"{root}/phones", f"{root}/_checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{root}/phones").select("city_id", "phone_hash", "first_enter", "distinct_phones")
+    return number_new_phones(first_visits(spark.read.schema(PHONE_STAYS).parquet(f"{root}/phones")))
+
+
+def cdc_route(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish change records to topics dwd_user_info and dwd_other, text unchanged; others are quarantined as dirty.
+
+    Topics, quarantine and offsets are in folder `target` (a new one without
+    it), from where a later run goes on. All outputs are read back.
+    """
+    root = target or work_path(spark, "cdc_route")
+    topics = TopicFolder(f"{root}/topics")
+    source = stream_table_file(spark, data_dir, "change_records", CHANGE_RECORDS)
+    jobs.route_change_records(
+        source, lambda messages, batch_id: topics.publish(messages), f"{root}/quarantine", f"{root}/_checkpoint", available_now=True
+    ).awaitTermination()
+    sent = topics.messages(spark, USER_TOPIC, OTHER_TOPIC).select(F.col("key").cast("bigint").alias("msg_offset"), F.col("topic").alias("route"), "value")
+    dirty = spark.read.schema("msg_offset bigint, value string").parquet(f"{root}/quarantine")
+    return sent.unionByName(dirty.select("msg_offset", F.lit("dirty").alias("route"), "value"))
 
 
 def dedupe_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +70,4 @@ def global_top_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "top_users_stream")
     source = stream_table_file(spark, data_dir, "click_events", CLICK_EVENTS)
     jobs.running_top_users(source, f"{root}/top", f"{root}/_checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{root}/top")
+    return jobs.latest_top_users(spark, f"{root}/top")

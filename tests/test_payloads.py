@@ -7,9 +7,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventide.plans import clicks, gifts
+from eventide.plans import changes, clicks, feed, gifts, streams
+from eventide.sinks.topics import TopicFolder
 from eventide.sources.lines import read_lines, stream_lines
 
+from tables import write_tables
+
 
 def test_sql_and_api_forms_give_the_same_counts(spark, data_root):
     d = os.path.join(data_root, "odd")
@@ -18,12 +21,38 @@ def test_sql_and_api_forms_give_the_same_counts(spark, data_root):
     assert sql == api and sql
 
 
-def test_click_document_bodies_have_one_field_named_by_the_user(spark, data_root):
-    docs = clicks.index_click_documents(spark, os.path.join(data_root, "odd"))
-    by_id = {r.doc_id: (r.field_name, r.field_value) for r in docs.collect()}
-    bodies = {r.doc_id: json.loads(r.body) for r in clicks.document_bodies(docs).collect()}
-    assert set(bodies) == set(by_id)
-    assert all(body == {by_id[i][0]: by_id[i][1]} for i, body in bodies.items())
+def test_click_documents_have_one_field_named_by_the_user(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    bodies = {r.doc_id: json.loads(r.body) for r in clicks.click_documents(spark, d).collect()}
+    rows = clicks.index_click_documents(spark, d).collect()
+    assert {r.doc_id: {r.field_name: r.field_value} for r in rows} == bodies and len(rows) == len(bodies)
+
+
+def test_writing_twice_to_one_target_replaces_rows(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    root = tempfile.mkdtemp(prefix="eventide-targets-")
+    jobs = [clicks.last_url_per_user, clicks.index_click_documents, changes.apply_user_info_changes, streams.cdc_route, streams.city_distinct_phones]
+    for job in jobs:
+        first, second = (Counter(job(spark, d, os.path.join(root, job.__name__)).collect()) for _ in range(2))
+        assert first == second and first, job.__name__
+
+
+def test_later_changes_update_and_delete_rows_of_an_earlier_run(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="eventide-snapshot-"), "users")
+    change = lambda n, kind, i, name: (n, json.dumps({"table": "user_info", "type": kind, "ts": n, "data": {"id": i, "name": name}}))  # made up
+    first = [change(1, "insert", 1, "Ann"), change(2, "insert", 2, "Ben"), change(3, "insert", 3, "Cem")]
+    later = [change(4, "update", 1, "Anna"), change(5, "delete", 2, "Ben")]
+    for rows in (first, later):
+        found = changes.apply_user_info_changes(spark, write_tables(spark, {"change_records": rows}), target)
+    assert sorted((r.id, r.name, r.last_ts) for r in found.collect()) == [(1, "Anna", 4), (3, "Cem", 3)]
+
+
+def test_publishing_again_adds_only_copies(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    for job in (feed.clicks_to_topic, feed.click_feed_to_json):
+        topics = TopicFolder(os.path.join(tempfile.mkdtemp(prefix="eventide-topics-"), "topics"))
+        first, second = (job(spark, d, topics).collect() for _ in range(2))
+        assert set(first) == set(second) and first
 
 
 def test_gift_documents_carry_the_totals(spark, data_root):
