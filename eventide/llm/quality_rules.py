@@ -20,6 +20,8 @@ from eventide.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
+#: Common words have at most so many letters.
+COMMON_LETTERS = 5
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -96,10 +98,10 @@ def _measured(docs: DataFrame) -> DataFrame:
     return found.withColumn("n_symbols", F.coalesce(F.regexp_count("text", F.lit(SYMBOLS)), F.lit(0)).cast("long"))
 
 
-def language_references(docs: DataFrame, common: int = 16, longest: int = 5) -> DataFrame:
+def language_references(docs: DataFrame, common: int = 16) -> DataFrame:
     """(lang, usual_chars, common_words, usual_words): the average histograms of each language.
 
-    `common_words` are the language's most frequent words of at most `longest`
+    `common_words` are the language's most frequent words of at most `COMMON_LETTERS`
     letters, in alphabetical order; `usual_words` has their shares of all words
     and then that of all other words. Documents without a language share a
     reference of their own.
@@ -113,7 +115,7 @@ def language_references(docs: DataFrame, common: int = 16, longest: int = 5) ->
         .agg(F.sum("n").alias("total"), F.sum("length").alias("length"), *sums)
         .select("lang", "total", shares(F.array("c0", "c1", "c2", "c3", "c4"), F.col("length")).alias("usual_chars"))
     )
-    short = found.select("lang", F.explode("words").alias("word")).where(F.length("word") <= longest)
+    short = found.select("lang", F.explode("words").alias("word")).where(F.length("word") <= COMMON_LETTERS)
     counts = short.groupBy("lang", "word").count().where(F.col("word").rlike(r"^\p{L}+$"))
     top = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     words = (
@@ -144,7 +146,7 @@ def _common_word_shares(words: Column, common: Column) -> Column:
         number = lambda w: (span - F.array_position(held, w) - F.array_position(back, w)) % span
         return F.transform(common, number)
 
-    held = F.sort_array(F.filter(words, lambda w: F.array_contains(common, w)))
+    held = F.sort_array(F.filter(words, lambda w: (F.length(w) <= COMMON_LETTERS) & F.array_contains(common, w)))
     return shares(let(held, lambda x: let(F.reverse(x), lambda back: counts(x, back))), F.size(words))
 
 
