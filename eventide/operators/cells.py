@@ -3,9 +3,9 @@ and upsert flat updates into family structs.
 
 A put of (row, family, qualifier) at version ts survives unless a delete of
 the same cell, or of the whole row, has a version >= ts, whatever the arrival
-order. Deletes are reduced to their newest version per cell and per row (one
-row each) before they meet the puts, so the join carries one delete row per
-key; adaptive execution splits a hot row key on the put side.
+order. So deletes remove only a cell's oldest versions: each cell is first cut
+to its newest puts, by partial aggregates that spread a busy cell or row over
+many tasks, and only those few rows meet the deletes.
 """
 
 from __future__ import annotations
@@ -18,45 +18,36 @@ from pyspark.sql import functions as F
 CELL = ["rowkey", "family", "qualifier"]
 
 
-def surviving_puts(mutations: DataFrame) -> DataFrame:
-    """Puts not covered by a later-or-equal cell or row delete, one per (cell, ts): the highest mutation_id wins."""
-    puts = mutations.where(F.col("op") == "put").select(*CELL, "ts", "value", "mutation_id")
-    cell_del = (
-        mutations.where(F.col("op") == "delete_cell").groupBy(*CELL).agg(F.max("ts").alias("_cell_del"))
-    )
+def without_deleted(puts: DataFrame, mutations: DataFrame) -> DataFrame:
+    """`puts` (a cell and ts each) that no delete of their cell or row with the same or a later ts covers."""
+    cell_del = mutations.where(F.col("op") == "delete_cell").groupBy(*CELL).agg(F.max("ts").alias("_cell_del"))
     row_del = mutations.where(F.col("op") == "delete_row").groupBy("rowkey").agg(F.max("ts").alias("_row_del"))
-    alive = (
-        puts.join(cell_del, CELL, "left")
-        .join(row_del, ["rowkey"], "left")
-        .where(
-            (F.col("_cell_del").isNull() | (F.col("_cell_del") < F.col("ts")))
-            & (F.col("_row_del").isNull() | (F.col("_row_del") < F.col("ts")))
-        )
-    )
-    return alive.groupBy(*CELL, "ts").agg(
-        F.max_by("value", "mutation_id").alias("value"), F.max("mutation_id").alias("mutation_id")
+    newest = F.greatest("_cell_del", "_row_del")
+    return (
+        puts.join(cell_del, CELL, "left").join(row_del, "rowkey", "left")
+        .where(newest.isNull() | (newest < F.col("ts"))).drop("_cell_del", "_row_del")
     )
 
 
 def apply_mutations(mutations: DataFrame, max_versions: Mapping[str, int], default_versions: int = 1) -> DataFrame:
     """Kept versions per cell: rowkey, family, qualifier, ts, value, version_rank (1 = newest)."""
-    alive = surviving_puts(mutations)
+    puts = mutations.where(F.col("op") == "put").groupBy(*CELL, "ts").agg(F.max_by("value", "mutation_id").alias("value"))
     limit = F.lit(default_versions)
     for fam, n in max_versions.items():
         limit = F.when(F.col("family") == fam, F.lit(n)).otherwise(limit)
     top = max([default_versions, *max_versions.values()])
     w = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
-    ranked = alive.withColumn("version_rank", F.row_number().over(w))
+    ranked = puts.withColumn("version_rank", F.row_number().over(w))
     # A constant bound first lets Spark cut each cell to `top` rows before the shuffle.
-    return ranked.where(F.col("version_rank") <= top).where(F.col("version_rank") <= limit).select(
-        *CELL, "ts", "value", "version_rank"
-    )
+    newest = ranked.where(F.col("version_rank") <= top).where(F.col("version_rank") <= limit)
+    return without_deleted(newest, mutations).select(*CELL, "ts", "value", "version_rank")
 
 
 def current_cells(mutations: DataFrame) -> DataFrame:
-    """Current value per cell: the surviving version with the highest ts."""
-    alive = surviving_puts(mutations)
-    return alive.groupBy(*CELL).agg(F.max_by("value", "ts").alias("value"))
+    """Current value per cell: its newest put, unless that is deleted."""
+    last = F.max_by(F.struct("ts", "value"), F.struct("ts", "mutation_id"))
+    newest = mutations.where(F.col("op") == "put").groupBy(*CELL).agg(last.alias("_last")).select(*CELL, "_last.*")
+    return without_deleted(newest, mutations).select(*CELL, "value")
 
 
 def lookup(requests: DataFrame, cells: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = wide_rows(spark, data_dir).select("rowkey").distinct()
     wanted = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(q).alias("qualifier")) for f, q in REQUESTED_CELLS])
     requests = keys.select("rowkey", F.explode(wanted).alias("_c")).select("rowkey", "_c.family", "_c.qualifier")
-    return lookup(requests, current_cells(mutations(spark, data_dir)))
+    asked = F.concat_ws(":", "family", "qualifier").isin([f"{f}:{q}" for f, q in REQUESTED_CELLS])
+    return lookup(requests, current_cells(mutations(spark, data_dir).where(asked | (F.col("op") == "delete_row"))))
 
 
 def scan_cell_range(

@@ -9,6 +9,8 @@ on (key, time segment) partitions, see `eventide.operators.ordered`.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from eventide.operators.running import count_changelog, lookback, running_leader
 from eventide.operators.tasks import map_with_resource
 from eventide.operators.timers import periodic_counts, timer_rows
 from eventide.sinks.external import folder_store, stored_values, write_documents, write_hash
-from eventide.sinks.files import write_partitioned
+from eventide.sinks.files import write_console, write_partitioned
 from eventide.session import work_path
 from eventide.sources.tables import read_table
 
@@ -163,9 +165,13 @@ def api_user_url_counts(spark: SparkSession, data_dir: str, user: str = CRAWLER)
     return c.where(F.col("user_name") == user).groupBy("url").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def redistribute_clicks(spark: SparkSession, data_dir: str, mode: str = "key", partitions: int = 2) -> DataFrame:
-    """Clicks placed into partitions by `mode`, values unchanged, with the partition each landed in."""
+def redistribute_clicks(spark: SparkSession, data_dir: str, mode: str = "key", partitions: int | None = None) -> DataFrame:
+    """Clicks placed into partitions by `mode`, values unchanged, with the partition each landed in.
+
+    Without `partitions` there are as many as the session's shuffles have.
+    """
     c = clicks(spark, data_dir)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = redistribute(c, mode, partitions, key=F.col("click_id"))
     return placed.withColumn("partition_id", F.spark_partition_id())
 
@@ -212,42 +218,26 @@ def url_query_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_setup_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map clicks with a per-task resource (a URL path cache) opened and closed once per task.
-
-    Each row is tagged with the partition (task) that handled it and the
-    resource's running cache size when it was mapped.
-    """
+    """Cut each click's URL at its query with a pattern that every task compiles once, and tell which task did it."""
     c = clicks(spark, data_dir).select("click_id", "url")
 
-    def setup(pid: int):
-        return {"paths": {}}
+    def cut(query: re.Pattern, pdf: pd.DataFrame, pid: int) -> pd.DataFrame:
+        return pd.DataFrame({"click_id": pdf["click_id"], "path": pdf["url"].str.replace(query, "", regex=True), "task_id": pid})
 
-    def fn(res, pdf: pd.DataFrame, pid: int) -> pd.DataFrame:
-        cache = res["paths"]
-        paths = []
-        for u in pdf["url"]:
-            if u is None:
-                paths.append(None)
-                continue
-            p = cache.get(u)
-            if p is None:
-                p = u.split("?", 1)[0]
-                cache[u] = p
-            paths.append(p)
-        return pd.DataFrame({"click_id": pdf["click_id"], "path": paths, "task_id": pid, "cached_urls": len(cache)})
-
-    def teardown(res) -> None:
-        res["paths"].clear()
-
-    return map_with_resource(c, setup, fn, teardown, "click_id bigint, path string, task_id int, cached_urls bigint")
+    return map_with_resource(
+        c, lambda pid: re.compile(r"\?.*", re.DOTALL), cut, lambda query: None, "click_id bigint, path string, task_id int"
+    )
 
 
 def console_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """A labeled preview of the per-user click counts, as shown on a console (the row limit is the point)."""
+    """Print a labeled preview of the per-user click counts, and return its rows (the row limit is the point)."""
     counts = clicks(spark, data_dir).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
-    return ranking.global_top_n(counts, [F.col("cnt").desc(), F.col("user_name").asc_nulls_first()], rows, "row").select(
-        F.lit("user_counts").alias("label"), "row", "user_name", "cnt"
-    )
+    top = ranking.global_top_n(counts, [F.col("cnt").desc(), F.col("user_name").asc_nulls_first()], rows, "row")
+    path = work_path(spark, "console_preview")
+    top.select(F.lit("user_counts").alias("label"), "row", "user_name", "cnt").write.parquet(path)
+    preview = spark.read.parquet(path).orderBy("row")
+    write_console(preview.drop("label"), "user_counts", rows)
+    return preview
 
 
 # ---------------------------------------------------------------- aggregates
