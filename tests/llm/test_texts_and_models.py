@@ -1,5 +1,6 @@
 """Token ids, spans, counts and model scores on small made-up texts, and the accuracy of the models on held-out rows."""
 
+import math
 import os
 import random
 import re
@@ -101,9 +102,46 @@ def test_url_rules_and_models(spark):
 def test_loss_difference_prefers_target_texts(spark):
     rows = [("the cat sat on the mat", True), ("the cat sat", True), ("stocks fell on the news", False), ("stocks rose", False), (None, False)]
     texts = spark.createDataFrame(rows, "text string, target boolean")
-    model = lm_scoring.train(texts, min_share=1e-4)
-    assert model.score(b"The cat sat") > 0 > model.score(b"stocks fell") and model.score(b"") == 0
-    assert lm_scoring.train(texts.limit(0)).score(b"a b") == 0
+    docs = spark.createDataFrame([(1, "The cat sat"), (2, "stocks fell"), (3, ""), (4, None)], TEXTS)
+    scores = {r.doc_id: r.score for r in lm_scoring.loss_differences(docs, *lm_scoring.train(texts)).collect()}
+    assert scores[1] > 0 > scores[2] and scores[3] == scores[4] == 0
+    assert {r.score for r in lm_scoring.loss_differences(docs, *lm_scoring.train(texts.limit(0))).collect()} == {0}
+
+
+def loss_difference_of(texts, weight=5.0):
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for t, target in texts:
+        words[target].update(t.split())
+        pairs[target].update(zip(t.split(), t.split()[1:]))
+    known = {w for w, n in (words[0] + words[1]).items() if n > 1}
+    totals = [w.total() for w in words]
+    once = [sum(n for x, n in w.items() if x not in known) for w in words]
+    share = lambda k, w: ((words[k][w] if w in known else once[k]) + 0.5) / (totals[k] + 0.5 * (len(known) + 1))
+
+    def score(text):
+        total = 0
+        for before, word in zip([None, *text.split()], text.split()):
+            pair = (before, word)
+            chance = [share(k, word) for k in (0, 1)]
+            if pairs[0][pair] + pairs[1][pair] > 1:
+                chance = [(pairs[k][pair] + weight * chance[k]) / (words[k][before] + weight) for k in (0, 1)]
+            total += math.log(chance[1] / chance[0])
+        return total / len(text.split())
+
+    return score
+
+
+@pytest.mark.parametrize("common_share", [0, 1e-3, 1])
+def test_every_repeated_word_and_pair_counts_however_rare(spark, common_share):
+    rng = random.Random(8)
+    texts = [(" ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(60)), i % 3 == 0) for i in range(90)]
+    texts += [("common " * 150_000, False), ("common " * 150_000, True)]
+    items, unknown = lm_scoring.train(spark.createDataFrame(texts, "text string, target boolean"))
+    docs = [(i, t) for i, (t, _) in enumerate(texts[:40])] + [(7, "w1 never seen w2")]
+    found = lm_scoring.loss_differences(spark.createDataFrame(docs, TEXTS), items, unknown, common_share=common_share).collect()
+    score = loss_difference_of(texts)
+    want = sorted((i, score(t)) for i, t in docs)
+    assert [x for r in sorted(found) for x in r] == pytest.approx([x for r in want for x in r])
 
 
 @pytest.fixture(scope="module")
