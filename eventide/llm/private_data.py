@@ -1,16 +1,16 @@
 """Personal data in texts, and the words around it that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form. A word near such an entity can reveal it even after the entity is
-gone: the corpus tells how strongly. With P(entity) the entity's share of all
-words and P(entity | word) its share among the occurrences of a word, the word
-discloses
+their form. A word in the same text can reveal such an entity even after the
+entity is gone: the corpus tells how strongly. With P(entity) the share of all
+texts that hold the entity and P(entity | word) its share among the texts that
+hold a word, the word discloses
 
     log(P(entity | word) / P(entity)) / -log P(entity)
 
 of the information that the entity holds: 1 if the word never occurs without
-the entity, 0 if it says nothing. Words over a threshold are marked as well, so
-that `redact` generalises them. All of it is built from DataFrame functions.
+the entity, 0 if it says nothing. Words over a threshold are marked in every
+text, so that `redact` generalises them. All of it is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.quality_rules import let, words_of
+from eventide.llm.quality_rules import let
 from eventide.llm.tables import written
 from eventide.sources.tables import read_table
 
@@ -31,11 +31,12 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone")
-WORD = r"\p{L}{3,}+"
+#: Shorter words disclose nothing.
+WORD_LETTERS = 3
 SPAN = "struct<kind: int, start: int, end: int, content: string>"
 
 
-def places(text: Column, pattern: str, kind: int) -> Column:
+def places(text: Column, pattern: str | Column, kind: int) -> Column:
     """Spans of all matches: what lies between two matches and their own lengths give their places."""
 
     def add(state: Column, found: Column) -> Column:
@@ -47,7 +48,7 @@ def places(text: Column, pattern: str, kind: int) -> Column:
 
     none = F.array().cast(f"array<{SPAN}>")
     start = F.struct(F.lit(0).alias("end"), F.split(text, pattern, -1).alias("between"), none.alias("spans"))
-    return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), 0), start, add, lambda s: s["spans"])
+    return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), start, add, lambda s: s["spans"])
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -76,78 +77,64 @@ def personal_data(text: Column) -> Column:
     )
 
 
-def _words_near(text: Column, spans: Column, reach: int) -> Column:
-    """(entity, context, word, start, end) for the words within `reach` characters on either side of each span."""
+def _words(text: Column) -> Column:
+    """The different words of a text as they are written, without those in e-mail addresses."""
+    plain = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.filter(F.array_distinct(F.split(plain, r"\P{L}+")), lambda w: F.length(w) >= WORD_LETTERS)
 
-    def of(span: Column) -> Column:
-        first = F.greatest(span["start"] - reach, F.lit(0))
-        before = F.substring(text, first + 1, span["start"] - first)
-        after = F.substring(text, span["end"] + 1, F.lit(reach))
-        near = F.concat(
-            F.transform(places(before, WORD, 0), lambda w: _moved(w, first)),
-            F.transform(places(after, WORD, 0), lambda w: _moved(w, span["end"])),
-        )
-        context = F.xxhash64(before, after)
-        return F.transform(near, lambda w: F.struct(
-            F.xxhash64(span["kind"], F.lower(span["content"])).alias("entity"), context.alias("context"),
-            F.lower(w["content"]).alias("word"), w["start"].alias("start"), w["end"].alias("end"),
-        ))
 
-    return F.flatten(F.transform(spans, of))
+def disclosing_words(texts: DataFrame, mentions: DataFrame, threshold: float, min_texts: int) -> DataFrame:
+    """(word) for words that disclose at least `threshold` of some entity's information.
 
-
-def _moved(span: Column, by: Column) -> Column:
-    return F.struct(
-        (span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["content"].alias("content")
-    )
-
-
-def disclosing_words(near: DataFrame, docs: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
-    """(entity, word) where the word discloses at least `threshold` of the entity's information.
-
-    Only words seen near the entity in at least `min_contexts` different
-    surroundings count, so that copies of one passage prove nothing.
+    `texts` has (key, text), `mentions` (key, entity). Only words that share at
+    least `min_texts` different texts with the entity count, so that copies of
+    one text prove nothing.
     """
-    pairs = near.groupBy("entity", "word").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("row", "start").alias("together")
-    )
-    pairs = written(pairs.where(F.col("contexts") >= min_contexts), "private_data")
+    entities = mentions.groupBy("entity").agg(F.count_distinct("key").alias("mentions")).where(F.col("mentions") >= min_texts)
+    mentions = written(mentions.distinct().join(entities, "entity"), "private_data")
+    beside = texts.join(mentions.select("key").distinct(), "key", "left_semi")
+    beside = beside.select("key", F.explode(_words(F.col("text"))).alias("word")).select("key", F.lower("word").alias("word"))
+    pairs = beside.join(mentions, "key").groupBy("entity", "mentions", "word").agg(F.count_distinct("key").alias("together"))
+    pairs = written(pairs.where(F.col("together") >= min_texts), "private_data")
     candidates = written(pairs.select("word").distinct(), "private_data")
-    spoken = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    totals = written(spoken.join(candidates, "word", "left_semi").groupBy("word").count(), "private_data")
-    n_words = docs.agg(F.sum(F.size(words_of(F.col("text")))).alias("n")).first()["n"] if candidates.take(1) else 1
-    entities = near.groupBy("entity").agg(F.count_distinct("row", "context").alias("mentions"))
-    chance = F.least(F.col("mentions") / F.lit(float(n_words)), F.lit(0.5))
-    given = F.least(F.col("together") / F.col("count"), F.lit(1.0))
-    disclosed = F.log(given / chance) / -F.log(chance)
-    return pairs.join(totals, "word").join(entities, "entity").where(disclosed >= threshold).select("entity", "word")
+    spoken = texts.select("key", F.explode(_words(F.col("text"))).alias("word")).select("key", F.lower("word").alias("word"))
+    totals = spoken.join(candidates, "word", "left_semi").groupBy("word").agg(F.count_distinct("key").alias("count"))
+    n_texts = texts.agg(F.count_distinct("key")).first()[0]
+    chance = F.least(F.col("mentions") / F.lit(float(max(1, n_texts))), F.lit(0.5))
+    disclosed = F.log(F.col("together") / F.col("count") / chance) / -F.log(chance)
+    return pairs.join(totals, "word").where(disclosed >= threshold).select("word").distinct()
+
+
+def _marked(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(key, more): the places of `words` in each of `texts` (key, text) that has some."""
+    spoken = texts.select("key", F.explode(_words(F.col("text"))).alias("form")).withColumn("word", F.lower("form"))
+    forms = spoken.join(words, "word", "left_semi").groupBy("key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})"))
+    found = texts.join(written(forms, "private_data"), "key").dropDuplicates(["key"])
+    lowered = lambda s: s.withField("content", F.lower(s["content"]))
+    return found.select("key", F.transform(places(F.col("text"), pattern, len(KINDS)), lowered).alias("more"))
 
 
 def find_private_data(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    threshold: float = 0.95,
-    min_contexts: int = 3,
-    reach: int = 80,
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.95, min_contexts: int = 3
 ) -> DataFrame:
     """(doc_id, spans) for every row of `docs`: personal data by kind and place, then the words that disclose it.
 
     Null and empty texts have no spans; repeated rows stay repeated. Kind 4
-    marks disclosing words within `reach` characters of the entity.
+    marks disclosing words wherever they occur, also in texts without the
+    entity. A word needs `min_contexts` different texts in common with it.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    base = texts.withColumn("row", F.monotonically_increasing_id()).withColumn("spans", personal_data(F.col("text")))
-    base = written(base.select(
-        "doc_id", "row", "spans",
-        F.when(F.size("spans") > 0, _words_near(F.col("text"), F.col("spans"), reach)).alias("near"),
-    ), "private_data")
-    near = base.select("row", F.inline("near"))
-    marked = near.join(disclosing_words(near, texts, threshold, min_contexts), ["entity", "word"])
-    span = F.struct(F.lit(len(KINDS)).alias("kind"), "start", "end", F.col("word").alias("content"))
-    more = marked.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("more"))
-    return base.select("doc_id", "row", "spans").join(more, "row", "left").select(
-        "doc_id", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")).alias("spans")
+    text = F.coalesce(text_column, F.lit(""))
+    texts = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("key"))
+    base = written(texts.select("doc_id", "key", personal_data(F.col("text")).alias("spans")), "private_data")
+    entity = F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["content"])))
+    mentions = base.select("key", F.explode(entity).alias("entity"))
+    texts = texts.select("key", "text")
+    words = written(disclosing_words(texts, mentions, threshold, min_contexts), "private_data")
+    apart = lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"]))
+    more = F.concat("spans", F.filter("more", apart))
+    return base.join(_marked(texts, words), "key", "left").select(
+        "doc_id", F.when(F.col("more").isNull(), F.col("spans")).otherwise(more).alias("spans")
     )
 
 

@@ -68,6 +68,17 @@ def test_words_that_disclose_an_entity(spark):
     assert found[0] == "one met [term] at [email] near the one thing" and found[9] == rows[-1][1]
 
 
+def test_disclosing_words_are_marked_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    gap = " and so on" * 30
+    rows = [(i, f"{word} wrote to Quill@y.zz{gap} with ZORRO, zorro{gap}") for i, word in enumerate(["one", "two", "three", "four", "five"])]
+    rows += [(9, "only Zorro here, not Zorros"), *((20 + i, f"text {i} and so on with wrote") for i in range(300))]
+    found = {r.doc_id: r.s for r in private_data.find_private_data(spark.createDataFrame(rows, TEXTS)).select("doc_id", private_data.listed(F.col("spans")).alias("s")).collect()}
+    places = lambda text: [f"email:{m.start()}:{m.end()}" for m in re.finditer("Quill@y.zz", text)] + [
+        f"term:{m.start()}:{m.end()}" for m in re.finditer(r"(?i)\bzorro\b", text)]
+    assert found == {i: ",".join(places(t)) for i, t in rows} and found[9] == "term:5:10"
+
+
 def counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
