@@ -1,21 +1,18 @@
 """Benchmark items that occur in training documents, also with small changes.
 
-Windows as long as an item are compared with it by SimHash fingerprints of
-their words. The fingerprints are cut into blocks; within `max_bits` bits of each
-other, two of them differ in few bits of some block, so an item's blocks are
-indexed with all those changes and an equality join finds every pair within the
-distance. The pairs are then verified by the similarity of their word shingles,
-weighted by how often each occurs.
+Windows as long as an item are compared with it by the similarity of their word
+shingles, weighted by how often each occurs. Two sets of one size that are similar
+enough share so many shingles that, with both in the same order, their first few
+have one in common. An equality join on these few finds every such pair.
 
 A window that passes the last test shares most of its shingles with items of its
 length. A table of fixed size says which lengths a shingle's items have, so the
-other windows need no fingerprint. It may let through too much, never too little.
+other windows are not compared. It may let through too much, never too little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +24,7 @@ from eventide.llm.tables import written
 from eventide.sources.tables import read_table, table_path
 
 SLOTS = 1 << 20
-BLOCKS = 4
-WINDOW = "struct<start: int, length: int, window: bigint, fingerprint: bigint, shingles: array<bigint>>"
+WINDOW = "struct<start: int, length: int, window: bigint, first: array<bigint>, shingles: array<bigint>>"
 
 
 def _needed(shingles: int, similarity: float) -> int:
@@ -36,33 +32,32 @@ def _needed(shingles: int, similarity: float) -> int:
     return int(np.ceil(2 * shingles * similarity / (1 + similarity) - 1e-9))
 
 
-def _window(words: np.ndarray, start: int, width: int) -> dict:
-    """Identity, fingerprint and shingles of a window; the k-th copy of a shingle counts as a shingle of its own."""
-    ones = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+def _window(words: np.ndarray, start: int, width: int, similarity: float) -> dict:
+    """Identity and shingles of a window, and those it is found by; the k-th copy of a shingle is one of its own."""
     shingles = np.sort(shingle_hashes(words, width))
     first = np.searchsorted(shingles, shingles)
-    numbered = mixed(shingles + np.arange(len(shingles), dtype=np.uint64) - first.astype(np.uint64))
+    numbered = np.sort(mixed(shingles + np.arange(len(shingles), dtype=np.uint64) - first.astype(np.uint64))).view(np.int64)
     return {
         "start": start,
         "length": len(words),
         "window": int(np.sum(words * powers(len(words))).astype(np.int64)),
-        "fingerprint": int(np.packbits(2 * ones > len(words), bitorder="little").view("<i8")[0]),
-        "shingles": numbered.view(np.int64),
+        "first": numbered[: len(numbered) - _needed(len(numbered), similarity) + 1],
+        "shingles": numbered,
     }
 
 
 def _kind() -> pa.DataType:
-    fields = [("start", pa.int32()), ("length", pa.int32()), ("window", pa.int64()), ("fingerprint", pa.int64())]
-    return pa.struct([*fields, ("shingles", pa.list_(pa.int64()))])
+    hashes = pa.list_(pa.int64())
+    return pa.struct([("start", pa.int32()), ("length", pa.int32()), ("window", pa.int64()), ("first", hashes), ("shingles", hashes)])
 
 
-def _whole(text: Column, width: int) -> Column:
+def _whole(text: Column, width: int, similarity: float) -> Column:
     """The window that a whole text is; null with fewer than `width` words."""
 
     @F.arrow_udf(WINDOW)
     def window(texts: pa.Array) -> pa.Array:
         words = [word_hashes((t.as_py() or "").encode()) for t in texts]
-        return pa.array([_window(w, 0, width) if len(w) >= width else None for w in words], _kind())
+        return pa.array([_window(w, 0, width, similarity) if len(w) >= width else None for w in words], _kind())
 
     return window(text)
 
@@ -97,7 +92,7 @@ def _windows(text: Column, table, lengths: list[int], width: int, similarity: fl
             hits = np.concatenate([[0], np.cumsum((lengths_of >> np.uint64(n % 64)) & np.uint64(1), dtype=np.int64)])
             if hits[-1] >= least and len(words) >= n:
                 for start in np.flatnonzero(hits[n - width + 1 :] - hits[: len(hits) - n + width - 1] >= least).tolist():
-                    yield _window(words[start : start + n], start, width)
+                    yield _window(words[start : start + n], start, width, similarity)
 
     @F.arrow_udf(f"array<{WINDOW}>")
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -108,11 +103,6 @@ def _windows(text: Column, table, lengths: list[int], width: int, similarity: fl
     return windows(text)
 
 
-def _blocks(fingerprint: str) -> list[Column]:
-    """The 16-bit blocks of a fingerprint."""
-    return [F.expr(f"cast(shiftrightunsigned({fingerprint}, {16 * k}) & 65535 as int)") for k in range(BLOCKS)]
-
-
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -120,7 +110,6 @@ def find_leaks(
     text_column: str = "text",
     shingle_words: int = 5,
     similarity: float = 0.8,
-    max_bits: int = 11,
 ) -> DataFrame:
     """(doc_id, item_id, similarity, start): items (item_id, text) found in documents, with the best match's first word.
 
@@ -128,29 +117,27 @@ def find_leaks(
     match nothing, as their few words occur anywhere; so do null texts.
     Repeated documents and items with the same id are reported once.
     """
-    known = items.select("item_id", "text", F.inline(F.array(_whole(F.col("text"), shingle_words)))).where("length is not null")
+    known = items.select("item_id", "text", F.inline(F.array(_whole(F.col("text"), shingle_words, similarity)))).where("length is not null")
     known = written(known, "benchmark_leaks")
     lengths = sorted(r["length"] for r in known.select("length").distinct().collect())
     table = docs.sparkSession.sparkContext.broadcast(_length_table(known, shingle_words))
     found = _windows(F.col(text_column), table, lengths, shingle_words, similarity)
     windows = written(docs.select(F.col(id_column).alias("doc_id"), F.inline(found)), "benchmark_leaks")
 
-    flips = [sum(1 << b for b in bits) for k in range(max_bits // BLOCKS + 1) for bits in combinations(range(16), k)]
-    changes = F.array(*[F.lit(f) for f in flips])
-    indexed = known.select("item_id", "length", F.col("fingerprint").alias("fp"), F.col("shingles").alias("item_shingles"))
-    keys = indexed.select("item_id", "length", "fp", F.posexplode(F.array(*_blocks("fp"))).alias("block", "bits"))
-    keys = keys.select("item_id", "length", "fp", "block", F.explode(F.transform(changes, lambda f: F.col("bits").bitwiseXOR(f))).alias("bits"))
+    whole = known.dropDuplicates(["window", "length"]).select("length", F.col("window").alias("item"), "first", F.col("shingles").alias("item_shingles"))
     distinct = windows.dropDuplicates(["window", "length"])
-    probes = distinct.select("window", "length", "fingerprint", F.posexplode(F.array(*_blocks("fingerprint"))).alias("block", "bits"))
-    near = F.bit_count(F.col("fp").bitwiseXOR(F.col("fingerprint"))) <= max_bits
-    pairs = probes.join(keys, ["length", "block", "bits"]).where(near).select("window", "length", "item_id", "fp").distinct()
+    keys = whole.select("length", "item", F.explode("first").alias("shingle"))
+    probes = distinct.select("length", "window", F.explode("first").alias("shingle"))
+    pairs = probes.join(keys, ["length", "shingle"]).select("length", "window", "item").distinct()
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     alike = shared / (2 * F.size("shingles") - shared)
     verified = (
         pairs.join(distinct.select("window", "length", "shingles"), ["window", "length"])
-        .join(indexed, ["item_id", "length", "fp"])
-        .select("window", "length", "item_id", alike.alias("similarity"))
+        .join(whole.drop("first"), ["item", "length"])
+        .select("window", "length", "item", alike.alias("similarity"))
         .where(F.col("similarity") >= similarity)
+        .join(known.select("item_id", "length", F.col("window").alias("item")), ["item", "length"])
+        .select("window", "length", "item_id", "similarity")
         .distinct()
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("place")))

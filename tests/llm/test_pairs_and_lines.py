@@ -121,3 +121,13 @@ def test_benchmark_items_in_documents(spark, length):
     found = [(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(df, bench).collect()]
     assert len(found) == len(set(found)) and set(found) == wanted and len(wanted) > 20
     assert benchmark_leaks.find_leaks(df, bench.limit(0)).count() == 0
+
+
+def test_shortened_benchmark_items_are_all_found(spark):
+    rng = random.Random(12)
+    items = [(i, [f"w{rng.randrange(3000)}" for _ in range(rng.choice([60, 150]))]) for i in range(300)]
+    docs = [(10 * i + cut, item[:-cut] + [f"x{rng.randrange(3000)}" for _ in range(cut)]) for i, item in items for cut in range(1, 7)]
+    wanted = {(d, d // 10) for d, text in docs if similar(text, items[d // 10][1])}
+    df, bench = (spark.createDataFrame([(i, " ".join(t)) for i, t in x], f"{c} long, text string") for x, c in ((docs, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(df, bench).collect()}
+    assert found == wanted and len(wanted) > 1000
