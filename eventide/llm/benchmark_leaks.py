@@ -115,7 +115,8 @@ def find_leaks(
 
     Case and punctuation make no difference. Items shorter than one shingle
     match nothing, as their few words occur anywhere; so do null texts.
-    Repeated documents and items with the same id are reported once.
+    Repeated documents and items with the same id are reported once; items
+    without an id count as one whose id is null.
     """
     known = items.select("item_id", "text", F.inline(F.array(_whole(F.col("text"), shingle_words, similarity)))).where("length is not null")
     known = written(known, "benchmark_leaks")

@@ -131,3 +131,10 @@ def test_shortened_benchmark_items_are_all_found(spark):
     df, bench = (spark.createDataFrame([(i, " ".join(t)) for i, t in x], f"{c} long, text string") for x, c in ((docs, "doc_id"), (items, "item_id")))
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(df, bench).collect()}
     assert found == wanted and len(wanted) > 1000
+
+
+def test_benchmark_items_without_an_id_are_reported(spark):
+    text = "one two three four five six seven"
+    df = spark.createDataFrame([(1, f"so {text} so"), (2, "nothing of it")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, text)], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_leaks.find_leaks(df, bench).collect()] == [(1, None, 1.0, 1)]
