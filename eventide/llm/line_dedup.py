@@ -19,6 +19,10 @@ from eventide.llm.hashing import BASE, mixed, powers
 from eventide.llm.tables import hash_filter, may_hold, written
 from eventide.sources.tables import read_table
 
+#: Punctuation on either side of a word, and after it only: before a digit, a point belongs to the number.
+AROUND = "\"'()[]“”„‘’«»"
+AFTER = ",.;:!?…"
+
 
 def deletion_variants(line: bytes) -> np.ndarray:
     """Hashes of the whole line, and of the line without its first, second ... last word."""
@@ -46,6 +50,12 @@ def _halves(words: list[bytes]) -> set[int]:
     return found
 
 
+def _plain(words: list[bytes]) -> bytes:
+    """Words with single spaces, without the punctuation around them; signs that stand alone or belong to a number stay."""
+    words = [w.decode() for w in words]
+    return " ".join(w.lstrip(AROUND).rstrip(AROUND + AFTER) or w for w in words).encode()
+
+
 def _marks(text: Column, min_words: int) -> Column:
     """For each line with a word: its number, hash and, from `min_words` words on, the hashes of its halves."""
 
@@ -57,7 +67,7 @@ def _marks(text: Column, min_words: int) -> Column:
                 words = line.split()
                 if words:
                     numbers.append(number)
-                    lines.append(xxh64_intdigest(line.strip()))
+                    lines.append(xxh64_intdigest(line.strip() if len(words) >= min_words else _plain(words)))
                     halves.extend(_halves(words) if len(words) >= min_words else ())
                     half_ends.append(len(halves))
             ends.append(len(numbers))
@@ -131,9 +141,10 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Lines come in the order of document ids, then of their place. Lines of at
     least `min_words` words also repeat a line that differs in one word; shorter
-    ones must be equal but for white space at their ends. Lines without words
-    are never repeated. `key` is a hash of
-    the text: rows with the same id and text count as one document.
+    ones repeat a line with the same words, whatever the white space between them
+    and the punctuation around them. Lines without words are never repeated.
+    `key` is a hash of the text: rows with the same id and text count as one
+    document.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("key"), text.alias("text"))

@@ -95,6 +95,13 @@ def test_repeated_lines(spark):
     assert sorted((r.doc_id, str(r.text)) for r in got.collect()) == sorted((r[0], str(wanted[r[0]])) for r in rows)
 
 
+def test_short_lines_repeat_whatever_their_punctuation(spark):
+    lines = ["Heti eror anesti.", "Heti, eror  anesti", '"Heti eror anesti!"', "Heti eror", "costs 1.5", "costs 15", "costs .5", "costs 5", "costs -5", "...", "?"]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    dropped = {r.doc_id for r in line_dedup.drop_repeated_lines(df).where("dropped_lines > 0").collect()}
+    assert dropped == {1, 2}
+
+
 def similar(a, b):
     shingles = lambda w: Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4))
     x, y = shingles(a), shingles(b)
