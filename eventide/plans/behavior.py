@@ -41,3 +41,44 @@ def behavior_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     write_lines(cleaned, "out_line", f"{root}/clean")
     classified.where(~F.col("_kept")).select("line").write.text(f"{root}/dirty")
     return cleaned
+
+
+def kept_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(event_date, secs, user, behavior) of the lines that cleaning keeps."""
+    fields = split_fields(F.col("line"), ",")
+    kept = classify_lines(read_table(spark, data_dir, "behavior_log")).where("_kept")
+    date = F.date_format(F.timestamp_seconds("_secs"), "yyyy-MM-dd").alias("event_date")
+    return kept.select(date, F.col("_secs").alias("secs"), F.get(fields, 0).alias("user"), F.get(fields, 3).alias("behavior"))
+
+
+def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the users who viewed, then put something in cart or favorites, then bought.
+
+    A step counts from the time of the first one before it. These times are
+    partial aggregates per user and day, so a busy user is no burden on one task.
+    """
+    steps, user = kept_steps(spark, data_dir), ["event_date", "user"]
+    viewed = steps.groupBy(*user).agg(F.min(F.when(F.col("behavior") == "pv", F.col("secs"))).alias("viewed"))
+    chose, bought = F.col("behavior").isin("cart", "fav"), F.col("behavior") == "buy"
+    after = (
+        steps.where(chose | bought)
+        .join(viewed, user)
+        .where("secs >= viewed")
+        .groupBy(*user)
+        .agg(F.min(F.when(chose, F.col("secs"))).alias("chosen"), F.max(F.when(bought, F.col("secs"))).alias("bought"))
+    )
+    days = viewed.join(after, user, "left").groupBy("event_date").agg(
+        F.count("viewed").alias("viewers"), F.count("chosen").alias("choosers"), F.count_if(F.col("bought") >= F.col("chosen")).alias("buyers")
+    )
+    return days.withColumn("buy_rate", F.try_divide("buyers", "viewers"))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active on each day since."""
+    active = kept_steps(spark, data_dir).select("user", "event_date").distinct()
+    first = active.groupBy("user").agg(F.min("event_date").alias("cohort_date"))
+    day_no = F.date_diff(F.to_date("event_date"), F.to_date("cohort_date")).alias("day_no")
+    days = active.join(first, "user").groupBy("cohort_date", day_no).agg(F.count("*").alias("active_users"))
+    sizes = days.where("day_no = 0").select("cohort_date", F.col("active_users").alias("cohort_users"))
+    found = days.join(sizes, "cohort_date").withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+    return found.select("cohort_date", "day_no", "cohort_users", "active_users", "retention")

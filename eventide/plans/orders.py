@@ -10,7 +10,8 @@ from eventide.functions.time import floor_to
 from eventide.operators.joins import interval_join, window_cogroup, window_join
 from eventide.operators.patterns import next_match
 from eventide.operators.reconcile import reconcile
-from eventide.plans.clicks import timed_user_clicks
+from eventide.operators.ordered import Agg, running, segment_of
+from eventide.plans.clicks import KEY_SEGMENT_MS, dedupe_clicks, timed_user_clicks
 from eventide.sources.tables import read_table
 
 PAY_DEADLINE_MS = 900_000
@@ -112,3 +113,36 @@ def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "user_id", F.col("event_id").alias("create_id"), F.col("ts").alias("create_ts"),
         (F.col("ts") + PAY_DEADLINE_MS).alias("due_ts"),
     )
+
+
+def order_last_touch(spark: SparkSession, data_dir: str, within_ms: int = 86_400_000) -> DataFrame:
+    """Each order with the click its buyer made last before it, at most `within_ms` earlier, and whether it was paid in time.
+
+    Clicks and orders of a user are one sequence, in which the latest click so
+    far is carried along. So no order meets more than one click, however busy
+    its buyer.
+    """
+    creates = _creates_with_next_pay(spark, data_dir)
+    paid = F.coalesce(F.col("_next.ts") - F.col("ts") < PAY_DEADLINE_MS, F.lit(False))
+    first = creates.groupBy("order_id").agg(F.min_by(F.struct("user_id", "ts", paid.alias("paid")), F.struct("ts", "event_id")).alias("first"))
+    placed = first.select("order_id", "first.*", F.lit(1).alias("kind"))
+    clicks = dedupe_clicks(spark, data_dir).where("user_name is not null and url is not null and ts is not null")
+    clicks = clicks.select(F.col("user_name").alias("user_id"), "ts", F.lit(0).alias("kind"), F.struct("ts", "click_id", "url").alias("click"))
+    together = placed.unionByName(clicks, allowMissingColumns=True)
+    order = [F.col("ts"), F.col("kind")]
+    carried = running(together, ["user_id"], order, segment_of(F.col("ts"), KEY_SEGMENT_MS), [Agg("touch", "max_struct", F.col("click"))])
+    gap = F.col("ts") - F.col("touch.ts")
+    touch = [F.when(gap <= within_ms, c).alias(name) for name, c in (("click_id", F.col("touch.click_id")), ("url", F.col("touch.url")), ("gap_ms", gap))]
+    return carried.where("kind = 1").select("order_id", "user_id", F.col("ts").alias("created_ts"), *touch, "paid")
+
+
+def order_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the time it was paid, the time the provider confirmed it, and what that says."""
+    o = orders(spark, data_dir).where("ts is not null").groupBy("order_id").agg(
+        F.min_by("user_id", F.struct("ts", "event_id")).alias("user_id"), F.min(F.when(F.col("event_type") == "pay", F.col("ts"))).alias("paid_ts")
+    )
+    success = (F.col("source") == "provider") & (F.lower("status") == "success")
+    p = payments(spark, data_dir).where("ts is not null").groupBy("order_id").agg(F.min(F.when(success, F.col("ts"))).alias("confirmed_ts"))
+    paid, confirmed = F.col("paid_ts").isNotNull(), F.col("confirmed_ts").isNotNull()
+    verdict = F.when(paid & confirmed, "settled").when(paid, "unconfirmed").when(confirmed, "unrecorded").otherwise("open")
+    return o.join(p, "order_id", "full").select("order_id", "user_id", "paid_ts", "confirmed_ts", verdict.alias("verdict"))

@@ -49,3 +49,13 @@ def number_new_phones(firsts: DataFrame) -> DataFrame:
 def city_distinct_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct phones per city: one row when a city sees a phone for the first time."""
     return number_new_phones(first_visits(stays(spark, data_dir)))
+
+
+def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between cities per day: successive stays of a phone in different cities."""
+    s = valid_stays(stays(spark, data_dir)).select("phone_hash", "enter_time", "city_id")
+    day = F.substring("enter_time", 1, 8)
+    order = [F.col("enter_time"), F.col("city_id")]
+    moves = running(s, ["phone_hash"], order, day.cast("bigint"), [Agg("from_city", "prev", F.col("city_id"))]).where("from_city != city_id")
+    per_phone = moves.groupBy(day.alias("day"), "from_city", F.col("city_id").alias("to_city"), "phone_hash").agg(F.count("*").alias("n"))
+    return per_phone.groupBy("day", "from_city", "to_city").agg(F.sum("n").alias("moves"), F.count("*").alias("phones"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import behavior, cells, changes, clicks, documents, feed, gifts, logins, orders, phones, streams
+from eventide.plans import behavior, cells, changes, clicks, documents, feed, gifts, logins, orders, phones, streams, visits
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -104,4 +104,13 @@ JOBS: dict[str, Job] = {
     "write_click_routes": clicks.write_click_routes,
     "dedupe_clicks_stream": streams.dedupe_clicks_stream,
     "global_top_users_stream": streams.global_top_users_stream,
+    "login_attack_incidents": streams.login_attack_incidents,
+    "reconcile_payments_stream": streams.reconcile_payments_stream,
+    "user_info_history": changes.user_info_history,
+    "order_last_touch": orders.order_last_touch,
+    "order_payment_audit": orders.order_payment_audit,
+    "visit_sessions": visits.visit_sessions,
+    "daily_purchase_funnel": behavior.daily_purchase_funnel,
+    "user_retention": behavior.user_retention,
+    "city_flows": phones.city_flows,
 }

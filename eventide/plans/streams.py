@@ -15,8 +15,8 @@ from eventide.plans.changes import OTHER_TOPIC, USER_TOPIC
 from eventide.plans.phones import first_visits, number_new_phones
 from eventide.session import work_path
 from eventide.sinks.topics import TopicFolder
-from eventide.sources.schemas import CHANGE_RECORDS, CLICK_EVENTS, CLICK_FEED, PHONE_STAYS
-from eventide.streaming import jobs
+from eventide.sources.schemas import CHANGE_RECORDS, CLICK_EVENTS, CLICK_FEED, LOGIN_EVENTS, PAYMENT_FEED, PHONE_STAYS
+from eventide.streaming import incidents, jobs, payments
 from eventide.streaming.sources import stream_table_file
 
 
@@ -71,3 +71,23 @@ def global_top_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = stream_table_file(spark, data_dir, "click_events", CLICK_EVENTS)
     jobs.running_top_users(source, f"{root}/top", f"{root}/_checkpoint", available_now=True).awaitTermination()
     return jobs.latest_top_users(spark, f"{root}/top")
+
+
+def login_attack_incidents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each run of three or more failed logins of a user, and whether a success ended it.
+
+    Alerts, incidents and open runs are in folder `target` (a new one without it), from where a later run goes on.
+    """
+    root = target or work_path(spark, "login_incidents")
+    incidents.watch_logins(stream_table_file(spark, data_dir, "login_events", LOGIN_EVENTS), root, available_now=True).awaitTermination()
+    return incidents.all_incidents(spark, root)
+
+
+def reconcile_payments_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each accepted payment notice with its outcome and the time at which that was certain.
+
+    Outcomes, notices set aside and open ones are in folder `target` (a new one without it), from where a later run goes on.
+    """
+    root = target or work_path(spark, "reconciled_feed")
+    payments.reconcile_feed(stream_table_file(spark, data_dir, "payment_feed", PAYMENT_FEED), root, available_now=True).awaitTermination()
+    return payments.all_outcomes(spark, root)

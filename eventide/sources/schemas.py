@@ -15,6 +15,7 @@ CLICK_FEED = _struct(("msg_offset", L), ("shard", I), ("value", S), ("arrival",
 LOGIN_EVENTS = _struct(("login_id", L), ("user_id", S), ("ip", S), ("event_type", S), ("ts", L))
 ORDER_EVENTS = _struct(("event_id", L), ("user_id", S), ("order_id", S), ("event_type", S), ("ts", L))
 PAYMENT_LOGS = _struct(("pay_id", L), ("order_id", S), ("source", S), ("status", S), ("ts", L))
+PAYMENT_FEED = _struct(("pay_id", L), ("order_id", S), ("source", S), ("status", S), ("ts", L), ("arrival", TS))
 GIFT_RECORDS = _struct(("host_id", S), ("fans_id", S), ("gift_count", I), ("gift_time", S))
 PHONE_STAYS = _struct(
     ("phone_hash", S), ("grid_id", S), ("city_id", S), ("county_id", S), ("stay", I),
@@ -40,6 +41,7 @@ BY_NAME = {
     "login_events": LOGIN_EVENTS,
     "order_events": ORDER_EVENTS,
     "payment_logs": PAYMENT_LOGS,
+    "payment_feed": PAYMENT_FEED,
     "gift_records": GIFT_RECORDS,
     "phone_stays": PHONE_STAYS,
     "change_records": CHANGE_RECORDS,
