@@ -71,10 +71,12 @@ def upsert_families(
     with a set field becomes a struct with its other fields null. Row keys
     only in the updates are inserted.
     """
-    cell_to_field = F.create_map(*[x for (fam, q), (st, fd) in fields.items() for x in (F.lit(f"{fam}:{q}"), F.lit(f"{st}.{fd}"))])
+    field = F.coalesce(*[
+        F.when((F.col("family") == fam) & (F.col("qualifier") == q), F.lit(f"{st}.{fd}")) for (fam, q), (st, fd) in fields.items()
+    ])
     updates = (
         mutations.where(F.col("op") == "put")
-        .withColumn("_field", cell_to_field[F.concat_ws(":", "family", "qualifier")])
+        .withColumn("_field", field)
         .where(F.col("_field").isNotNull())
         .groupBy("rowkey", "_field")
         .agg(F.max_by("value", F.struct("ts", "mutation_id")).alias("_v"))

@@ -25,8 +25,8 @@ from eventide.operators.routing import expand_rows, redistribute, route_first_ma
 from eventide.operators.running import count_changelog, lookback, running_leader
 from eventide.operators.tasks import map_with_resource
 from eventide.operators.timers import periodic_counts, timer_rows
-from eventide.sinks.external import folder_store, stored_values, write_documents, write_hash
 from eventide.sinks.files import write_console, write_partitioned
+from eventide.sinks.values import deliver_groups, put_values, stored_values
 from eventide.session import work_path
 from eventide.sources.tables import read_table
 
@@ -282,7 +282,7 @@ def last_url_per_user(spark: SparkSession, data_dir: str, store: str | None = No
     For a server, pass `last_urls` to `eventide.sinks.external.write_hash` with its client.
     """
     store = store or work_path(spark, "store")
-    write_hash(last_urls(spark, data_dir), "clicks", "user_name", "url", folder_store(store))
+    put_values(last_urls(spark, data_dir), "clicks", "user_name", "url", store)
     return stored_values(spark, store, "clicks").select(F.col("key").alias("user_name"), F.col("value").alias("url"))
 
 
@@ -299,7 +299,7 @@ def index_click_documents(spark: SparkSession, data_dir: str, store: str | None
     For a server, pass `click_documents` to `eventide.sinks.external.write_documents` with its client.
     """
     store = store or work_path(spark, "store")
-    write_documents(click_documents(spark, data_dir), "clicks", "doc_id", "body", folder_store(store))
+    put_values(click_documents(spark, data_dir), "clicks", "doc_id", "body", store)
     field = F.from_json("value", "map<string, string>")
     return stored_values(spark, store, "clicks").select(
         F.substring_index("key", "-", -1).cast("bigint").alias("click_id"),
@@ -563,7 +563,7 @@ def tag_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tagged = _arrival_tagged(spark, data_dir).select("click_id", F.timestamp_millis("_ws").alias("window_start"), "tag")
     path = work_path(spark, "tagged_clicks")
-    write_partitioned(tagged, path, ["tag"], mode="overwrite")
+    write_partitioned(tagged, path, ["tag"], mode="overwrite", rebalance=False)
     return spark.read.schema("click_id bigint, window_start timestamp, tag string").parquet(path)
 
 
@@ -576,29 +576,33 @@ def late_tolerant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per URL and 10-second window including accepted late clicks; too-late clicks set aside.
 
     The tagged clicks are written once by tag (tag=too_late is the side
-    output); the counts read back the other two tags.
+    output). The counts that each window emits are written from the other two
+    tags; the result is the last one of every window.
     """
-    path = work_path(spark, "late_tolerant_clicks")
-    tagged = _arrival_tagged(spark, data_dir).where(F.col("url").isNotNull()).select("click_id", "url", "_ws", "tag")
-    write_partitioned(tagged, path, ["tag"], mode="overwrite")
-    kept = spark.read.schema("click_id bigint, url string, _ws bigint, tag string").parquet(path).where(F.col("tag") != TOO_LATE)
-    return kept.groupBy("url", "_ws").agg(F.count(F.lit(1)).alias("cnt")).select(
-        "url", F.timestamp_millis("_ws").alias("window_start"), F.timestamp_millis(F.col("_ws") + 10_000).alias("window_end"), "cnt"
-    )
+    root = work_path(spark, "late_tolerant_clicks")
+    tagged = _arrival_tagged(spark, data_dir).where(F.col("url").isNotNull()).select("click_id", "url", "ingest_time", "_ws", "tag")
+    write_partitioned(tagged, f"{root}/clicks", ["tag"], mode="overwrite", rebalance=False)
+    kept = spark.read.schema(tagged.schema).parquet(f"{root}/clicks").where(F.col("tag") != TOO_LATE)
+    updates = _window_updates(kept)
+    updates.write.parquet(f"{root}/updates")
+    emitted = spark.read.schema(updates.schema).parquet(f"{root}/updates")
+    return emitted.groupBy("url", "window_start", "window_end").agg(F.max("cnt").alias("cnt"))
 
 
 def late_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts a late-tolerant 10-second window emits, in the order it emits them.
+    """The counts that late-tolerant 10-second windows per URL emit: url, window_start, window_end, kind, click_id, cnt."""
+    return _window_updates(_arrival_tagged(spark, data_dir).where(F.col("url").isNotNull() & (F.col("tag") != TOO_LATE)))
+
+
+def _window_updates(tagged: DataFrame) -> DataFrame:
+    """The counts of each window, one at its close and a corrected one for every late click.
 
     At its close (the watermark passes its end) a window emits the count of
-    its on-time clicks; every accepted late click then emits the corrected
-    count. On-time clicks all arrive before the close, so the close count is
-    the on-time count and the n-th late click's count is that plus n. A
-    window without on-time clicks emits nothing at its close. Rows: url,
-    window_start, window_end, kind ('close' or 'late'), click_id (of the late
-    click), cnt; the last count of a window equals `late_tolerant_counts`.
+    its on-time clicks (kind 'close'); every accepted late click then emits the
+    corrected count (kind 'late', with its click_id). On-time clicks all arrive
+    before the close, so the n-th late click's count is the on-time count plus n.
+    A window without on-time clicks emits nothing at its close.
     """
-    tagged = _arrival_tagged(spark, data_dir).where(F.col("url").isNotNull() & (F.col("tag") != TOO_LATE))
     on_time = tagged.where(F.col("tag") == ON_TIME).groupBy("url", "_ws").agg(F.count(F.lit(1)).alias("_on"))
     closes = on_time.select("url", "_ws", F.lit("close").alias("kind"), F.lit(None).cast("bigint").alias("click_id"), F.col("_on").alias("cnt"))
     arrival = Window.partitionBy("url", "_ws").orderBy("ingest_time", "click_id")
@@ -679,26 +683,14 @@ def dedupe_clicks_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def buffered_delivery(spark: SparkSession, data_dir: str, group_size: int = 10) -> DataFrame:
-    """Deliver every click to a file-drop target in groups of ten (partial groups flushed), then read the deliveries back.
+def buffered_delivery(spark: SparkSession, data_dir: str, group_size: int = 10, target: str | None = None) -> DataFrame:
+    """Deliver every click in groups of ten (partial groups flushed) to folder `target` (a new one without it), and read them back.
 
     One row per delivered click with its group id (batch, partition, group),
-    position and group size.
+    position and group size. For a server, see `eventide.sinks.external.deliver_in_groups`.
     """
-    from eventide.sinks.external import FileDropClient, deliver_in_groups
-
-    folder = work_path(spark, "deliveries")
-    rows = clicks(spark, data_dir).select("click_id", "user_name", "url", "ts")
-    deliver_in_groups(rows, group_size, lambda: FileDropClient(folder))
-    schema = (
-        "batch bigint, partition int, group bigint, "
-        "rows array<struct<click_id: bigint, user_name: string, url: string, ts: bigint>>"
-    )
-    groups = spark.read.schema(schema).json(folder)
-    return groups.select(
-        F.col("batch").alias("batch_id"), F.col("partition").alias("partition_id"), F.col("group").alias("group_no"),
-        F.size("rows").alias("group_size"), F.posexplode("rows").alias("position", "row"),
-    ).select(
-        "row.click_id", "row.user_name", "row.url", "row.ts",
-        "batch_id", "partition_id", "group_no", F.col("position").cast("int").alias("position"), "group_size",
-    )
+    folder = target or work_path(spark, "deliveries")
+    deliver_groups(clicks(spark, data_dir).select("click_id", "user_name", "url", "ts"), group_size, folder)
+    groups = spark.read.parquet(folder).withColumn("group_size", F.size("rows"))
+    rows = groups.select(F.col("batch_id").cast("bigint"), "partition_id", "group_no", "group_size", F.posexplode("rows").alias("position", "row"))
+    return rows.select("row.*", "batch_id", "partition_id", "group_no", "position", "group_size")

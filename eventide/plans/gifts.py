@@ -14,7 +14,7 @@ from eventide.functions.aggregates import weighted_average
 from eventide.functions.time import floor_to, parse_datetime_text
 from eventide.operators.ranking import top_n
 from eventide.session import work_path
-from eventide.sinks.external import folder_store, write_documents
+from eventide.sinks.values import put_values
 from eventide.sources.tables import read_table
 
 WINDOW_MS = 600_000
@@ -78,7 +78,7 @@ def gift_window_totals(spark: SparkSession, data_dir: str, store: str | None = N
         gift_document_id(F.col("host_id"), F.col("fans_id"), F.col("_end")).alias("doc_id"),
     ).write.parquet(f"{root}/totals")
     written = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
-    write_documents(gift_documents(written), "gifts", "doc_id", "body", folder_store(store or f"{root}/store"))
+    put_values(gift_documents(written), "gifts", "doc_id", "body", store or f"{root}/store")
     return written
 
 

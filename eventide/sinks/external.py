@@ -7,19 +7,17 @@ idempotent by construction (hash fields are overwritten, documents carry
 deterministic ids, deliveries carry (partition, sequence) ids), so task
 retries and re-run micro-batches replace rather than add. Each task returns
 one summary row (partition, requests, rows); only those reach the driver.
+Without a server, `eventide.sinks.values` keeps the same data as tables.
 """
 
 from __future__ import annotations
 
-import json
 import time
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY = "partition int, requests bigint, rows bigint"
@@ -133,95 +131,3 @@ def deliver_in_groups(df: DataFrame, group_size: int, client_factory, batch_id:
         return seq, rows
 
     return _run_per_task(df, send_task)
-
-
-class LineFile:
-    """JSON lines in a file that appears under its name only once it is published.
-
-    `folder` is a path or URI that every executor can write, as Spark settings
-    hold them (`file:`, `hdfs:`, `s3a:`). Until then the lines are in a hidden
-    file of their own, so a failed attempt leaves nothing for readers.
-    """
-
-    def __init__(self, folder: str, name: str):
-        self.system, root = FileSystem.from_uri(folder.replace("s3a:", "s3:", 1))
-        self.system.create_dir(root, recursive=True)
-        self.final, self.hidden = f"{root}/{name}", f"{root}/_{name}-{uuid.uuid4().hex}"
-        self.stream = self.system.open_output_stream(self.hidden)
-
-    def write(self, record: dict) -> None:
-        self.stream.write((json.dumps(record, ensure_ascii=False, default=str) + "\n").encode())
-
-    def publish(self) -> None:
-        self.stream.close()
-        self.system.move(self.hidden, self.final)
-
-    def discard(self) -> None:
-        self.stream.close()
-        self.system.delete_file(self.hidden)
-
-
-class FileDropClient:
-    """A delivery target that keeps one drop file per task, each delivered group one JSON line.
-
-    A line is {"batch", "partition", "group", "rows": [...]}. The file is named
-    by batch and partition, so a re-run task replaces its earlier file instead
-    of adding to it, and a failed attempt publishes nothing.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        self.file: LineFile | None = None
-
-    def deliver(self, gid, rows) -> None:
-        if self.file is None:
-            self.file = LineFile(self.folder, f"drop-{gid[0]}-{gid[1]}.json")
-        self.file.write({"batch": gid[0], "partition": gid[1], "group": gid[2], "rows": rows})
-
-    def commit(self) -> None:
-        if self.file is not None:
-            self.file.publish()
-            self.file = None
-
-    def close(self) -> None:
-        if self.file is not None:
-            self.file.discard()
-            self.file = None
-
-
-class FolderStoreClient:
-    """A key-value store and document index kept in a folder, for runs without a server.
-
-    Each client adds one file of (name, key, value, version) lines. The highest
-    version of a key is its value (`stored_values`), so writing a key again
-    replaces it, and a repeated task changes nothing.
-    """
-
-    def __init__(self, folder: str, version: int):
-        self.folder, self.version = folder, version
-        self.file: LineFile | None = None
-
-    def _put(self, name: str, pairs) -> None:
-        if self.file is None:
-            self.file = LineFile(self.folder, f"{self.version}-{uuid.uuid4().hex}.json")
-        for key, value in pairs:
-            self.file.write({"name": name, "key": key, "value": value, "version": self.version})
-
-    hset_many = bulk_index = _put
-
-    def close(self) -> None:
-        if self.file is not None:
-            self.file.publish()
-            self.file = None
-
-
-def folder_store(folder: str) -> Callable[[], FolderStoreClient]:
-    """Client factory for one write to the store in `folder`; it replaces what earlier writes put under the same keys."""
-    version = time.time_ns()
-    return lambda: FolderStoreClient(folder, version)
-
-
-def stored_values(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """(key, value) of the hash or index `name` in the store kept in `folder`."""
-    lines = spark.read.schema("name string, key string, value string, version bigint").json(folder)
-    return lines.where(F.col("name") == name).groupBy("key").agg(F.max_by("value", "version").alias("value"))

@@ -1,7 +1,7 @@
 """Physical plans: jobs built from built-in expressions keep all of their work in the JVM.
 
 Only the jobs whose logic is sequential per key (timers, the state machine) or
-that talk to an external client map rows in Python, and then over Arrow batches.
+that set up a resource per task map rows in Python, and then over Arrow batches.
 """
 
 import os
@@ -11,7 +11,7 @@ import pytest
 from eventide.plans.registry import JOBS
 
 # Jobs that run Python inside tasks by design, over Arrow batches.
-PYTHON_JOBS = {"task_setup_map", "periodic_user_counts", "login_state_machine", "buffered_delivery"}
+PYTHON_JOBS = {"task_setup_map", "periodic_user_counts", "login_state_machine"}
 PYTHON_NODES = ("MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython", "PythonUDF")
 
 
@@ -28,7 +28,7 @@ def test_native_jobs_have_no_python_nodes(spark, data_root, capsys, name):
     assert not [n for n in PYTHON_NODES if n in plan], plan
 
 
-@pytest.mark.parametrize("name", sorted(PYTHON_JOBS - {"buffered_delivery"}))
+@pytest.mark.parametrize("name", sorted(PYTHON_JOBS))
 def test_python_jobs_map_arrow_batches(spark, data_root, capsys, name):
     plan = _physical_plan(JOBS[name](spark, os.path.join(data_root, "sf0.001")), capsys)
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan and "PythonUDF" not in plan

@@ -12,7 +12,8 @@ import uuid
 
 from pyspark import cloudpickle
 
-from eventide.sinks.external import FileDropClient, deliver_in_groups, write_documents, write_hash
+from eventide.sinks.external import deliver_in_groups, write_documents, write_hash
+from eventide.sinks.values import deliver_groups, put_values, stored_values
 
 
 def recording_client(folder, fail_first=False):
@@ -74,22 +75,42 @@ def test_document_bulk_requests_retry_after_a_failure(spark):
 
 
 def test_grouped_delivery_flushes_tails_and_replaces_on_rerun(spark):
-    folder = tempfile.mkdtemp(prefix="eventide-drop-")
-    df = spark.createDataFrame([(i,) for i in range(25)], "n long").repartition(2)
-    for _ in range(2):  # a re-run of the same batch replaces, not adds
-        deliver_in_groups(df, 10, lambda: FileDropClient(folder))
-    files = sorted(os.listdir(folder))
-    assert all(f.startswith("drop-0-") for f in files) and len(files) <= 2
-    groups = [json.loads(line) for f in files for line in open(os.path.join(folder, f))]
-    assert sorted(r["n"] for g in groups for r in g["rows"]) == list(range(25))
-    for f in files:
-        sizes = [len(json.loads(line)["rows"]) for line in open(os.path.join(folder, f))]
-        assert all(s == 10 for s in sizes[:-1]) and 0 < sizes[-1] <= 10
-
-
-def test_failed_attempt_publishes_nothing():
-    folder = tempfile.mkdtemp(prefix="eventide-drop-")
-    client = FileDropClient(folder)
-    client.deliver((3, 0, 0), [{"n": 1}])
-    client.close()  # closed without commit, as after a failure
-    assert os.listdir(folder) == []
+    folder = tempfile.mkdtemp(prefix="eventide-groups-")
+    rows = spark.createDataFrame([(i,) for i in range(25)], "n long")
+    for partitions in (5, 2):  # the second run has fewer partitions than the first
+        deliver_groups(rows.repartition(partitions), 10, folder)
+    groups = spark.read.parquet(folder).collect()
+    assert sorted(r.n for g in groups for r in g.rows) == list(range(25))
+    by_partition = {p: sorted((g.group_no, len(g.rows)) for g in groups if g.partition_id == p) for p in (0, 1)}
+    for sizes in by_partition.values():
+        assert [n for n, _ in sizes] == list(range(len(sizes))) and all(k == 10 for _, k in sizes[:-1]) and 0 < sizes[-1][1] <= 10
+
+
+def test_groups_for_a_server_carry_ids_that_a_retry_repeats(spark):
+    folder = tempfile.mkdtemp(prefix="eventide-server-")
+    for _ in range(2):
+        deliver_in_groups(spark.range(25).repartition(2), 10, lambda: GroupFiles(folder), backoff=0.0)
+    groups = [json.load(open(os.path.join(folder, f))) for f in os.listdir(folder)]
+    assert sorted(r["id"] for rows in groups for r in rows) == list(range(25)) and max(map(len, groups)) == 10
+
+
+class GroupFiles:
+    """A receiver that keeps each group under its id."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def deliver(self, gid, rows):
+        with open(os.path.join(self.folder, "-".join(map(str, gid))), "w") as f:
+            json.dump(rows, f)
+
+    def close(self):
+        pass
+
+
+def test_later_values_replace_earlier_ones(spark):
+    folder = tempfile.mkdtemp(prefix="eventide-values-")
+    for rows in ([("a", "1"), ("b", None)], [("a", None), ("c", "3")]):
+        put_values(spark.createDataFrame(rows, "k string, v string"), "h", "k", "v", folder)
+    put_values(spark.createDataFrame([("a", "9")], "k string, v string"), "other", "k", "v", folder)
+    assert {r.key: r.value for r in stored_values(spark, folder, "h").collect()} == {"a": None, "b": None, "c": "3"}
