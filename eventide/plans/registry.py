@@ -106,6 +106,7 @@ JOBS: dict[str, Job] = {
     "global_top_users_stream": streams.global_top_users_stream,
     "login_attack_incidents": streams.login_attack_incidents,
     "reconcile_payments_stream": streams.reconcile_payments_stream,
+    "rule_match_outcomes": streams.rule_match_outcomes,
     "user_info_history": changes.user_info_history,
     "order_last_touch": orders.order_last_touch,
     "order_payment_audit": orders.order_payment_audit,

@@ -16,7 +16,8 @@ from eventide.plans.phones import first_visits, number_new_phones
 from eventide.session import work_path
 from eventide.sinks.topics import TopicFolder
 from eventide.sources.schemas import CHANGE_RECORDS, CLICK_EVENTS, CLICK_FEED, LOGIN_EVENTS, PAYMENT_FEED, PHONE_STAYS
-from eventide.streaming import incidents, jobs, payments
+from eventide.sources.tables import read_table
+from eventide.streaming import incidents, jobs, payments, rules
 from eventide.streaming.sources import stream_table_file
 
 
@@ -91,3 +92,14 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str, target: str |
     root = target or work_path(spark, "reconciled_feed")
     payments.reconcile_feed(stream_table_file(spark, data_dir, "payment_feed", PAYMENT_FEED), root, available_now=True).awaitTermination()
     return payments.all_outcomes(spark, root)
+
+
+def rule_match_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each click that completes the action pair of the rule in force, and the payment that followed within 15 minutes.
+
+    Outcomes, clicks set aside and open rows are in folder `target` (a new one without it), from where a later run goes on.
+    """
+    root = target or work_path(spark, "rule_matches")
+    current = lambda: read_table(spark, data_dir, "action_rules")
+    rules.match_rules(stream_table_file(spark, data_dir, "click_events", CLICK_EVENTS), current, root, available_now=True).awaitTermination()
+    return rules.all_outcomes(spark, current(), root)
