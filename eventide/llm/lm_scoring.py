@@ -2,8 +2,8 @@
 
 Both are bigram models over words with one vocabulary: every word that occurs at
 least twice. All others count as one unknown word. Every pair of neighbours that
-occurs at least twice is kept as well; in other pairs, the second word is
-predicted from its own share alone.
+occurs at least twice is kept as well. After a word, those pairs share its chance
+with all words by their own shares, so that the chances of the next word add up to 1.
 
 Words and pairs, called items, are counted into tables that grow with the
 corpus. A document's score is a sum over its items, found by a join with these
@@ -28,6 +28,8 @@ from eventide.sources.tables import read_table, table_path
 ALONE = -1
 #: In place of a word: the row counts all words.
 TOTAL = -1
+#: In place of the second word of a pair: a text ends after the first.
+END = -2
 SIDES = ("corpus", "target")
 #: Texts whose items are counted at once, which bounds the memory of a task.
 TEXTS = 2000
@@ -87,8 +89,10 @@ def train(texts: DataFrame, weight: float = 5.0) -> tuple[DataFrame, float]:
     """Fit both models to `texts` (text, target: boolean): what each item adds to a score, and an unknown word's score.
 
     The table has (item, share, gain), with `share` an item's part of all words.
-    A word's chance after another one is its share there, smoothed by `weight`
-    parts of its share among all words. Null texts have no words.
+    After a word that starts n kept pairs, `weight` parts in n + `weight` go to
+    all words by their shares, the others to the pairs. A word's own item holds
+    what this weight adds to the score of the next word; as nothing follows the
+    last word of a text, an item for its end takes that back. Null texts have no words.
     """
     counts = _counted(texts)
     known = counts.where((F.col("before") == ALONE) & (F.col("word") != TOTAL)).drop("before")
@@ -100,14 +104,20 @@ def train(texts: DataFrame, weight: float = 5.0) -> tuple[DataFrame, float]:
     gain = F.log(share(F.col("target"), 1)) - F.log(share(F.col("corpus"), 0))
     words = known.select("word", *SIDES, gain.alias("gain"))
     of_second = words.select("word", *[F.col(side).alias(f"word_{side}") for side in SIDES], F.col("gain").alias("word_gain"))
-    of_first = words.select(F.col("word").alias("before"), *[F.col(side).alias(f"before_{side}") for side in SIDES])
-    pairs = counts.where(F.col("before") != ALONE).join(of_second, "word").join(of_first, "before")
-    chance = lambda side, k: (F.col(side) + weight * share(F.col(f"word_{side}"), k)) / (F.col(f"before_{side}") + weight)
+    pairs = counts.where(F.col("before") != ALONE)
+    starts = pairs.groupBy("before").agg(*[F.sum(side).alias(f"before_{side}") for side in SIDES])
+    starts = written(starts.withColumn("rest", F.log(F.col("before_corpus") + weight) - F.log(F.col("before_target") + weight)), "lm_scoring")
+    pairs = pairs.join(of_second, "word").join(starts, "before")
+    chance = lambda side, k: (F.col(side) + weight * share(F.col(f"word_{side}"), k)) / weight
     pair_gain = F.log(chance("target", 1)) - F.log(chance("corpus", 0)) - F.col("word_gain")
 
     part = ((F.col("corpus") + F.col("target")) / F.lit(float(max(1, sum(total))))).alias("share")
-    items = words.select(F.col("word").alias("item"), part, (F.col("gain") - unknown).alias("gain"))
+    words = words.join(starts.select(F.col("before").alias("word"), "rest"), "word", "left")
+    own = F.col("gain") - unknown + F.coalesce("rest", F.lit(0.0))
+    ends = words.where("rest is not null").withColumn("end", F.lit(END).cast("long"))
+    items = words.select(F.col("word").alias("item"), part, own.alias("gain"))
     items = items.union(pairs.select(_pair_items("before", "word"), part, pair_gain))
+    items = items.union(ends.select(_pair_items("word", "end"), part, -F.col("rest")))
     return written(items, "lm_scoring"), unknown
 
 
@@ -121,7 +131,7 @@ def _parts(text: Column, common: tuple[np.ndarray, np.ndarray], wanted: np.ndarr
         sizes, sums, others = [], [], []
         for text in texts:
             words = _words((text.as_py() or "").encode())
-            items = np.concatenate([words, _pairs(words[:-1], words[1:])])
+            items = np.concatenate([words, _pairs(words, np.append(words[1:], END))]) if len(words) else words
             places = np.searchsorted(known[:-1], items)
             found = known[places] == items
             rest = items[~found]
@@ -147,7 +157,7 @@ def loss_differences(
     The score is the mean loss under the corpus model less that under the target
     model, in nats per word: above 0 for texts more like the target texts, 0
     without words. Items that make up more than `common_share` of all words are
-    broadcast; there are at most 2 / `common_share`, and the others are joined.
+    broadcast; there are at most 3 / `common_share`, and the others are joined.
     """
     common = items.where(F.col("share") > common_share).select("item", "gain").toPandas().sort_values("item")
     # One more place at the end, for items after the last one.

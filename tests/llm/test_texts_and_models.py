@@ -119,25 +119,37 @@ def test_loss_difference_prefers_target_texts(spark):
     assert {r.score for r in lm_scoring.loss_differences(docs, *lm_scoring.train(texts.limit(0))).collect()} == {0}
 
 
-def loss_difference_of(texts, weight=5.0):
+def chances_of(texts, weight=5.0):
+    """(known words, chance(k, before, word)) of the corpus model (k = 0) and the target model (1); None is an unknown word."""
     words, pairs = [Counter(), Counter()], [Counter(), Counter()]
     for t, target in texts:
         words[target].update(t.split())
         pairs[target].update(zip(t.split(), t.split()[1:]))
     known = {w for w, n in (words[0] + words[1]).items() if n > 1}
-    totals = [w.total() for w in words]
+    kept = {p for p, n in (pairs[0] + pairs[1]).items() if n > 1}
+    starts = [Counter(), Counter()]
+    for k in (0, 1):
+        for pair in kept:
+            starts[k][pair[0]] += pairs[k][pair]
     once = [sum(n for x, n in w.items() if x not in known) for w in words]
-    share = lambda k, w: ((words[k][w] if w in known else once[k]) + 0.5) / (totals[k] + 0.5 * (len(known) + 1))
+    share = lambda k, w: ((words[k][w] if w in known else once[k]) + 0.5) / (words[k].total() + 0.5 * (len(known) + 1))
+
+    def chance(k, before, word):
+        seen = pairs[k][before, word] if (before, word) in kept else 0
+        return (seen + weight * share(k, word)) / (starts[k][before] + weight)
+
+    return known, chance
+
+
+def loss_difference_of(texts):
+    known, chance = chances_of(texts)
+    for k in (0, 1):
+        for before in [None, *sorted(known)[:9]]:
+            assert sum(chance(k, before, word) for word in [None, *known]) == pytest.approx(1)
 
     def score(text):
-        total = 0
-        for before, word in zip([None, *text.split()], text.split()):
-            pair = (before, word)
-            chance = [share(k, word) for k in (0, 1)]
-            if pairs[0][pair] + pairs[1][pair] > 1:
-                chance = [(pairs[k][pair] + weight * chance[k]) / (words[k][before] + weight) for k in (0, 1)]
-            total += math.log(chance[1] / chance[0])
-        return total / len(text.split())
+        steps = list(zip([None, *text.split()], text.split()))
+        return sum(math.log(chance(1, *step) / chance(0, *step)) for step in steps) / len(steps)
 
     return score
 
