@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from eventide.functions.aggregates import weighted_average
 from eventide.functions.time import floor_to, parse_datetime_text
 from eventide.operators.ranking import top_n
-from eventide.session import work_path
-from eventide.sinks.values import put_values
 from eventide.sources.tables import read_table
 
 WINDOW_MS = 600_000
@@ -61,25 +59,14 @@ def daily_gift_leaderboard(spark: SparkSession, data_dir: str, n: int = 3) -> Da
     return top.select("host_id", "day", F.col("rank").cast("int"), "fans_id", "total")
 
 
-def gift_window_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Gift totals per host, fan and 10-minute window, each with the id of its indexed document.
-
-    Dirty rows go to a dirty output. The totals are written once, then sent to
-    index gifts of the store in folder `store` (a new one without it), where a
-    rerun replaces the documents of an earlier run.
-    """
-    root = work_path(spark, "gift_window_totals")
-    dirty_gifts(spark, data_dir).write.parquet(f"{root}/dirty")
-    g = valid_gifts(spark, data_dir)
+def gift_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gift totals per host, fan and 10-minute window, each with the id of its document; see `streams.gift_window_totals` for the index."""
     end = floor_to(F.unix_millis("event_time"), WINDOW_MS) + WINDOW_MS
-    totals = g.groupBy("host_id", "fans_id", end.alias("_end")).agg(F.sum("gift_count").cast("bigint").alias("gift_count"))
-    totals.select(
+    totals = valid_gifts(spark, data_dir).groupBy("host_id", "fans_id", end.alias("_end")).agg(F.sum("gift_count").cast("bigint").alias("gift_count"))
+    return totals.select(
         "host_id", "fans_id", F.timestamp_millis("_end").alias("window_end"), "gift_count",
         gift_document_id(F.col("host_id"), F.col("fans_id"), F.col("_end")).alias("doc_id"),
-    ).write.parquet(f"{root}/totals")
-    written = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
-    put_values(gift_documents(written), "gifts", "doc_id", "body", store or f"{root}/store")
-    return written
+    )
 
 
 TOTALS_SCHEMA = "host_id string, fans_id string, window_end timestamp, gift_count bigint, doc_id string"

@@ -81,7 +81,7 @@ JOBS: dict[str, Job] = {
     "gift_time_convert": gifts.gift_time_convert,
     "weighted_avg_gift_time": gifts.weighted_avg_gift_time,
     "daily_gift_leaderboard": gifts.daily_gift_leaderboard,
-    "gift_window_totals": gifts.gift_window_totals,
+    "gift_window_totals": streams.gift_window_totals,
     "city_daily_visitors": phones.city_daily_visitors,
     "approx_city_distinct_phones": phones.approx_city_distinct_phones,
     "city_distinct_phones": streams.city_distinct_phones,

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.changes import OTHER_TOPIC, USER_TOPIC
+from eventide.plans.gifts import TOTALS_SCHEMA, gift_documents
 from eventide.plans.phones import first_visits, number_new_phones
 from eventide.session import work_path
 from eventide.sinks.topics import TopicFolder
-from eventide.sources.schemas import CHANGE_RECORDS, CLICK_EVENTS, CLICK_FEED, LOGIN_EVENTS, PAYMENT_FEED, PHONE_STAYS
+from eventide.sinks.values import put_values
+from eventide.sources.schemas import CHANGE_RECORDS, CLICK_EVENTS, CLICK_FEED, GIFT_RECORDS, LOGIN_EVENTS, PAYMENT_FEED, PHONE_STAYS
 from eventide.sources.tables import read_table
 from eventide.streaming import incidents, jobs, payments, rules
 from eventide.streaming.sources import stream_table_file
@@ -103,3 +105,32 @@ def rule_match_outcomes(spark: SparkSession, data_dir: str, target: str | None =
     current = lambda: read_table(spark, data_dir, "action_rules")
     rules.match_rules(stream_table_file(spark, data_dir, "click_events", CLICK_EVENTS), current, root, available_now=True).awaitTermination()
     return rules.all_outcomes(spark, current(), root)
+
+
+def gift_window_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Gift totals per host, fan and 10-minute window, each indexed as a document, kept current by a stream.
+
+    See `index_gift_totals` for what is in folder `target` (a new one without it).
+    """
+    return index_gift_totals(stream_table_file(spark, data_dir, "gift_records", GIFT_RECORDS), target or work_path(spark, "gift_window_totals"))
+
+
+def index_gift_totals(gifts: DataFrame, root: str) -> DataFrame:
+    """Follow a stream of gifts to its present end and return the totals so far.
+
+    No gift is late: a total that changes replaces its document. Totals, index
+    gifts, dirty rows and checkpoint are in folder `root`, from where a later
+    run goes on.
+    """
+    spark = gifts.sparkSession
+
+    def index(totals: DataFrame, batch_id: int) -> None:
+        path = f"{root}/totals/batch_id={batch_id}"
+        totals.write.mode("overwrite").parquet(path)
+        put_values(gift_documents(totals.sparkSession.read.schema(TOTALS_SCHEMA).parquet(path)), "gifts", "doc_id", "body", f"{root}/index")
+
+    for query in jobs.gift_window_totals(gifts, index, f"{root}/dirty", f"{root}/_checkpoints", delay=None, available_now=True):
+        query.awaitTermination()
+    changed = spark.read.schema(TOTALS_SCHEMA + ", batch_id bigint").parquet(f"{root}/totals")
+    last = changed.groupBy("host_id", "fans_id", "window_end", "doc_id").agg(F.max_by("gift_count", "batch_id").alias("gift_count"))
+    return last.select("host_id", "fans_id", "window_end", "gift_count", "doc_id")
