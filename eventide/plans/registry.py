@@ -107,6 +107,8 @@ JOBS: dict[str, Job] = {
     "login_attack_incidents": streams.login_attack_incidents,
     "reconcile_payments_stream": streams.reconcile_payments_stream,
     "rule_match_outcomes": streams.rule_match_outcomes,
+    "early_url_counts_stream": streams.early_url_counts_stream,
+    "count_changelog_stream": streams.count_changelog_stream,
     "user_info_history": changes.user_info_history,
     "order_last_touch": orders.order_last_touch,
     "order_payment_audit": orders.order_payment_audit,

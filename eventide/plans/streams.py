@@ -19,7 +19,8 @@ from eventide.sinks.topics import TopicFolder
 from eventide.sinks.values import put_values
 from eventide.sources.schemas import CHANGE_RECORDS, CLICK_EVENTS, CLICK_FEED, GIFT_RECORDS, LOGIN_EVENTS, PAYMENT_FEED, PHONE_STAYS
 from eventide.sources.tables import read_table
-from eventide.streaming import incidents, jobs, payments, rules
+from eventide.streaming import counts, incidents, jobs, payments, rules
+from eventide.streaming.carried import written_so_far
 from eventide.streaming.sources import stream_table_file
 
 
@@ -134,3 +135,17 @@ def index_gift_totals(gifts: DataFrame, root: str) -> DataFrame:
     changed = spark.read.schema(TOTALS_SCHEMA + ", batch_id bigint").parquet(f"{root}/totals")
     last = changed.groupBy("host_id", "fans_id", "window_end", "doc_id").agg(F.max_by("gift_count", "batch_id").alias("gift_count"))
     return last.select("host_id", "fans_id", "window_end", "gift_count", "doc_id")
+
+
+def early_url_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per URL and 10-second window at each of its seconds and at its end, reported while the stream runs."""
+    root = work_path(spark, "early_url_counts")
+    counts.early_counts(stream_table_file(spark, data_dir, "click_events", CLICK_EVENTS), root, available_now=True).awaitTermination()
+    return counts.all_early_counts(spark, root)
+
+
+def count_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog of each user's number of clicks, written as the clicks arrive."""
+    root = work_path(spark, "count_changes")
+    counts.count_changes(stream_table_file(spark, data_dir, "click_events", CLICK_EVENTS), root, available_now=True).awaitTermination()
+    return written_so_far(spark, root, "changes", counts.CHANGES)
