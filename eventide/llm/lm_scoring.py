@@ -65,7 +65,9 @@ def _counted(texts: DataFrame) -> DataFrame:
                 there = np.bincount(place[target[where]], minlength=len(first))
                 word = words[where[first]]
                 before = np.full(len(word), ALONE) if alone else words[where[first] - 1]
-                columns = [before, word, both - there, there]
+                # pairs with the same first word side by side take less space in the shuffle
+                order = np.argsort(before)
+                columns = [x[order] for x in (before, word, both - there, there)]
                 if alone:
                     columns = [np.append(x, y) for x, y in zip(columns, (ALONE, TOTAL, (~target).sum(), target.sum()), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["before", "word", *SIDES])
@@ -107,7 +109,7 @@ def train(texts: DataFrame, weight: float = 5.0) -> tuple[DataFrame, float]:
     pairs = counts.where(F.col("before") != ALONE)
     starts = pairs.groupBy("before").agg(*[F.sum(side).alias(f"before_{side}") for side in SIDES])
     starts = written(starts.withColumn("rest", F.log(F.col("before_corpus") + weight) - F.log(F.col("before_target") + weight)), "lm_scoring")
-    pairs = pairs.join(of_second, "word").join(starts, "before")
+    pairs = pairs.join(of_second, "word")
     chance = lambda side, k: (F.col(side) + weight * share(F.col(f"word_{side}"), k)) / weight
     pair_gain = F.log(chance("target", 1)) - F.log(chance("corpus", 0)) - F.col("word_gain")
 
