@@ -32,7 +32,9 @@ TOTAL = -1
 END = -2
 SIDES = ("corpus", "target")
 #: Texts whose items are counted at once, which bounds the memory of a task.
-TEXTS = 2000
+TEXTS = 1000
+#: Bits of the filter for rare items (16 MB). It lets a tenth of the unknown items through at 14 million rare ones, more beyond.
+FILTER_BITS = 1 << 27
 
 
 def _words(text: bytes) -> np.ndarray:
@@ -165,7 +167,7 @@ def loss_differences(
     # One more place at the end, for items after the last one.
     common = (np.append(common["item"].to_numpy(np.int64), 0), np.append(common["gain"].to_numpy(float), 0.0))
     rare = items.where(F.col("share") <= common_share).select("item", "gain")
-    parts = _parts(F.col(text_column), common, hash_filter(rare, "item", 1 << 24))
+    parts = _parts(F.col(text_column), common, hash_filter(rare, "item", FILTER_BITS))
     found = docs.select(F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"), parts.alias("parts"))
     found = written(found.select("doc_id", "row", "parts.*"), "lm_scoring")
     more = found.select("row", F.explode("others").alias("item")).join(rare.withColumnRenamed("gain", "more"), "item")
