@@ -33,8 +33,8 @@ END = -2
 SIDES = ("corpus", "target")
 #: Texts whose items are counted at once, which bounds the memory of a task.
 TEXTS = 1000
-#: Bits of the filter for rare items (16 MB). It lets a tenth of the unknown items through at 14 million rare ones, more beyond.
-FILTER_BITS = 1 << 27
+#: Bits of the filter for rare items (8 MB). It lets a fifth of the unknown items through at 14 million rare ones, more beyond.
+FILTER_BITS = 1 << 26
 
 
 def _words(text: bytes) -> np.ndarray:

@@ -28,9 +28,9 @@ def hash_filter(df: DataFrame, column: str, bits: int = 1 << 23) -> np.ndarray:
     """
     slot = F.pmod(F.col(column), F.lit(bits))
     words = df.select(F.floor(slot / 64).cast("int").alias("word"), F.expr("1L").alias("one"), (slot % 64).cast("int").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas()
+    found = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow()
     table = np.zeros(bits // 64, np.uint64)
-    table[found["word"]] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
 
 
