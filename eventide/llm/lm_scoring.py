@@ -33,8 +33,8 @@ END = -2
 SIDES = ("corpus", "target")
 #: Texts whose items are counted at once, which bounds the memory of a task.
 TEXTS = 1000
-#: Bits of the filter for rare items (8 MB). It lets a fifth of the unknown items through at 14 million rare ones, more beyond.
-FILTER_BITS = 1 << 26
+#: Bits of the filter for rare items (32 MB). It lets a twentieth of the unknown items through at 14 million rare ones, more beyond.
+FILTER_BITS = 1 << 28
 
 
 def _words(text: bytes) -> np.ndarray:
@@ -154,7 +154,7 @@ def loss_differences(
     unknown: float,
     id_column: str = "doc_id",
     text_column: str = "text",
-    common_share: float = 1e-6,
+    common_share: float = 5e-7,
 ) -> DataFrame:
     """(doc_id, score) for every row of `docs`, with the two results of `train`.
 
