@@ -145,3 +145,28 @@ def test_benchmark_items_without_an_id_are_reported(spark):
     df = spark.createDataFrame([(1, f"so {text} so"), (2, "nothing of it")], "doc_id long, text string")
     bench = spark.createDataFrame([(None, text)], "item_id long, text string")
     assert [tuple(r) for r in benchmark_leaks.find_leaks(df, bench).collect()] == [(1, None, 1.0, 1)]
+
+
+def test_blocks_find_every_pair_within_the_distance(spark):
+    rng = random.Random(12)
+    prints = [rng.getrandbits(64) for _ in range(20)]
+    near = [p ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(12, 19))) for p in prints for _ in range(30)]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    items = spark.createDataFrame([(9, i, signed(p)) for i, p in enumerate(prints)], "length int, item long, fingerprint long")
+    windows = spark.createDataFrame([(9, i, signed(p)) for i, p in enumerate(near)], "length int, window long, fingerprint long")
+    found = {(r.window, r.item) for r in benchmark_leaks.pairs_within(windows, items, 15).collect()}
+    assert found == {(i, k) for i, p in enumerate(near) for k, q in enumerate(prints) if (p ^ q).bit_count() <= 15}
+
+
+def test_shortened_and_changed_items_are_found(spark):
+    rng = random.Random(13)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(30, 90)))) for i in range(60)]
+    docs = []
+    for i, text in items:
+        words, more = text.split(), [f"x{rng.randrange(3000)}" for _ in range(40)]
+        changed = words[:]
+        changed[len(words) // 2] = "other"
+        docs += [(3 * i, " ".join(more + words[:-2] + more)), (3 * i + 1, " ".join(more + changed if len(words) > 50 else words)), (3 * i + 2, " ".join(more))]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3 * i + k, i) for i, _ in items for k in (0, 1)}
+    assert benchmark_leaks.find_leaks(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).count() == 0
