@@ -3,7 +3,8 @@
 The URLs that the rules decide train two variable-order Markov models, one of
 accepted and one of rejected URLs: the chance of a character after the `order`
 characters before it, smoothed with its chance after fewer of them. A URL
-without a rule is judged by the mean difference of its characters' log chances.
+without a rule is judged by the mean difference of its characters' log chances,
+from the host to the end of the URL.
 The cut-off lies between the averages of the two training classes, nearer to
 the one that varies less. All of it is built from DataFrame functions.
 """
@@ -42,6 +43,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
+def address_of(url: Column) -> Column:
+    """The host and all that follows it, also the query and the fragment."""
+    return F.concat(host_of(url), F.regexp_extract(F.coalesce(url, F.lit("")), "(?s)://[^/?#]*(.*)", 1))
+
+
 def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """struct(rule, verdict) of the longest rule that fits; null if none does."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -69,10 +75,11 @@ def character_ratios(sites: DataFrame, order: int = 4, weight: float = 1.0) -> D
     grams = written(seen.groupBy("gram").agg(count("allow").alias("a"), count("block").alias("r")), "url_filter")
     levels = F.explode(F.sequence(F.lit(1), F.lit(order + 1))).alias("level")
     parts = grams.select("gram", "a", "r", levels).withColumn("part", F.expr("right(gram, level)"))
-    parts = parts.withColumn("context", F.expr("left(part, level - 1)"))
-    own = parts.groupBy("part").agg(F.sum("a").alias("a"), F.sum("r").alias("r"))
-    around = parts.groupBy("level", "context").agg(F.sum("a").alias("all_a"), F.sum("r").alias("all_r"))
-    counts = parts.select("gram", "level", "part", "context").join(own, "part").join(around, ["level", "context"])
+    own = parts.groupBy("level", "part").agg(F.sum("a").alias("a"), F.sum("r").alias("r"))
+    own = own.withColumn("context", F.expr("left(part, level - 1)"))
+    around = own.groupBy("level", "context").agg(F.sum("a").alias("all_a"), F.sum("r").alias("all_r"))
+    known = own.join(around, ["level", "context"]).drop("context")
+    counts = parts.select("gram", "level", "part").join(known, ["level", "part"])
     by_level = F.sort_array(F.collect_list(F.struct("level", "a", "r", "all_a", "all_r")))
 
     def blend(chance: Column, c: Column) -> Column:
@@ -94,15 +101,14 @@ def judge_urls(
     """(page_id, host, path, rule, verdict, score) for every row of `pages`.
 
     The longest rule that fits a URL decides. Others are allowed if their score
-    reaches the cut-off. URLs without host and path have no score and are
+    reaches the cut-off. URLs with nothing after `://` have no score and are
     allowed, and so are all URLs without a rule while the rules have accepted
     none or rejected none.
     """
     url = F.col(url_column)
-    judged = pages.select(F.col(id_column).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
+    judged = pages.select(F.col(id_column).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("text"))
     judged = judged.withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
-    text = F.concat("host", "path")
-    sites = judged.select(text.alias("text"), "found.verdict").where("text != ''").distinct()
+    sites = judged.select("text", "found.verdict").where("text != ''").distinct()
     sites = written(sites.withColumn("site", F.xxhash64("text")), "url_filter")
     ratios = written(character_ratios(sites, order), "url_filter")
     scores = (
@@ -113,7 +119,7 @@ def judge_urls(
     )
     scores = written(scores, "url_filter")
     cut = _cut_off(sites.where("verdict is not null").join(scores, "site"))
-    ruled = judged.withColumn("site", F.xxhash64(text)).join(scores, "site", "left")
+    ruled = judged.withColumn("site", F.xxhash64("text")).join(scores, "site", "left")
     learned = F.when(F.col("score") < F.lit(cut), "block").otherwise("allow")
     verdict = F.coalesce("found.verdict", learned)
     return ruled.select("page_id", "host", "path", "found.rule", verdict.alias("verdict"), "score")
