@@ -1,11 +1,13 @@
 """Token ids, spans, counts and model scores on small made-up texts, and the accuracy of the models on held-out rows."""
 
+import itertools
 import math
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,48 @@ def test_url_rules_and_models(spark):
     assert [found[i].verdict for i in (0, 4, 5, 7, 99)] == ["allow", "allow", "block", "block", "allow"]
 
 
+def url_scores(rows, order=4):
+    """Score of each (url, verdict) under a plain version of the two character models."""
+    padded = lambda u: "\n" * order + u + "\n"
+    seen = {v: [Counter() for _ in range(order + 1)] for v in ("allow", "block")}
+    for url, verdict in set(rows):
+        for i in range(order, len(padded(url))) if verdict else ():
+            for k in range(order + 1):
+                seen[verdict][k][padded(url)[i - k : i], padded(url)[i]] += 1
+    totals = {v: [Counter() for _ in levels] for v, levels in seen.items()}
+    for v, levels in seen.items():
+        for k, level in enumerate(levels):
+            for (context, _), n in level.items():
+                totals[v][k][context] += n
+
+    def chance(v, text, i):
+        p = 1 / 256
+        for k in range(order + 1):
+            p = (seen[v][k][text[i - k : i], text[i]] + p) / (totals[v][k][text[i - k : i]] + 1)
+        return p
+
+    def score(url):
+        steps = range(order, len(padded(url)))
+        return sum(math.log(chance("allow", padded(url), i) / chance("block", padded(url), i)) for i in steps) / len(steps)
+
+    return {url: score(url) for url, _ in rows}
+
+
+def test_url_models_read_the_whole_url(spark):
+    rng = random.Random(9)
+    hosts = ["a.com", "b.com", "c.net", "d.org", "example.com"]
+    rest = ["/en/x", "/es/casa", "/fr/", "?id=7", "/p?q=buy#top", "#es", ""]
+    urls = ["http://" + rng.choice(hosts) + rng.choice(rest) + rng.choice(["", "1", "?x"]) for _ in range(80)]
+    urls += ["http://d.org/p?q=good", "http://d.org/p?q=bad", "http://d.org/" + "long" * 5000]
+    df = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, text string, score string")
+    found = url_filter.judge_urls(df).collect()
+    want = url_scores([(urls[r.page_id][7:], r.verdict if r.rule else None) for r in found])
+    assert [r.score for r in found] == pytest.approx([want[urls[r.page_id][7:]] for r in found])
+    by = {urls[r.page_id]: r.score for r in found}
+    assert by[urls[80]] != by[urls[81]]
+    assert url_filter.judge_urls(df.limit(0)).count() == 0
+
+
 def test_loss_difference_prefers_target_texts(spark):
     rows = [("the cat sat on the mat", True), ("the cat sat", True), ("stocks fell on the news", False), ("stocks rose", False), (None, False)]
     texts = spark.createDataFrame(rows, "text string, target boolean")
@@ -167,6 +211,43 @@ def test_every_repeated_word_and_pair_counts_however_rare(spark, common_share):
     assert [x for r in sorted(found) for x in r] == pytest.approx([x for r in want for x in r])
 
 
+def test_label_chances_equal_those_of_all_labelings(monkeypatch):
+    monkeypatch.setattr(language_id, "LENGTH", 3)
+    rng = np.random.default_rng(2)
+    sizes = np.array([1, 0, 3, 7, 8, 2, 6, 0])
+    words, moves = rng.uniform(0.01, 1, (sizes.sum(), 3)), rng.uniform(0.1, 2, (3, 3))
+    want = []
+    for part in np.split(words, np.cumsum(sizes)[:-1]):
+        total = np.zeros_like(part)
+        for labels in itertools.product(range(3), repeat=len(part)):
+            weight = math.prod([*(part[i, x] for i, x in enumerate(labels)), *(moves[x] for x in zip(labels, labels[1:]))])
+            for i, x in enumerate(labels):
+                total[i, x] += weight
+        want += [row / row.sum() for row in total]
+    assert language_id.chained(words, sizes, moves) == pytest.approx(np.array(want))
+    single, _ = language_id.chances(words[None, :6], moves)
+    assert single[0] == pytest.approx(language_id.chained(words[:6], np.array([6]), moves))
+
+
+def test_languages_of_odd_texts(spark):
+    rng = random.Random(4)
+    words = {"en": "the house is old and this was here".split(), "de": "das haus ist alt und dies war hier".split(), "hi": "यह किताब हिन्दी में है".split()}
+    rows = [(" ".join(rng.choices(words[x], k=9)), x) for x, n in (("en", 300), ("de", 300), ("hi", 12)) for _ in range(n)]
+    rows += [(None, "en"), ("x", None), ("y" * 30_000, "de")]
+    model = language_id.train(spark.createDataFrame(rows * 2, "text string, lang string"))
+    assert model.languages == ["de", "en", "hi"]
+    assert language_id.LETTERS.findall("हिन्दी ½ ²x") == ["हिन्दी", "x"]
+    texts = [None, "", "½ ² 12", "Haus", "haus " * 100_000, "हिन्दी किताब", "Haus"]
+    df = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], TEXTS + ", lang string")
+    found = [r.f.lang for r in df.select("doc_id", language_id.language(F.col("text"), model).alias("f")).orderBy("doc_id").collect()]
+    assert found == ["und"] * 3 + ["de", "de", "hi", "de"]
+    assert df.limit(0).select(language_id.language(F.col("text"), model)).count() == 0
+    nothing = language_id.train(spark.createDataFrame([], "text string, lang string"))
+    assert nothing.predict(["Haus"]) == [("und", 0.0)]
+    ends = ["a" * 12 + end for end in ("bcdefgbcd", "hijklmbcd")]
+    assert set(language_id.features(ends[0])) != set(language_id.features(ends[1]))
+
+
 @pytest.fixture(scope="module")
 def folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
