@@ -83,34 +83,56 @@ def _words(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(plain, r"\P{L}+")), lambda w: F.length(w) >= WORD_LETTERS)
 
 
-def disclosing_words(texts: DataFrame, mentions: DataFrame, threshold: float, min_texts: int) -> DataFrame:
+def different_texts(texts: DataFrame) -> DataFrame:
+    """Each different text of `texts` (key, text) once; only those that have copies are shuffled."""
+    copied = written(texts.groupBy("key").count().where("count > 1").select("key"), "private_data")
+    once = texts.join(copied, "key", "left_anti")
+    return once.unionByName(texts.join(copied, "key", "left_semi").dropDuplicates(["key"]))
+
+
+def _spoken(texts: DataFrame) -> DataFrame:
+    """(key, word): the words of each text in lower case, each once."""
+    lowered = F.array_distinct(F.transform(_words(F.col("text")), F.lower))
+    return texts.select("key", F.explode(lowered).alias("word"))
+
+
+def disclosing_words(
+    texts: DataFrame, mentions: DataFrame, threshold: float, min_texts: int, common_share: float = 1e-3
+) -> DataFrame:
     """(word) for words that disclose at least `threshold` of some entity's information.
 
-    `texts` has (key, text), `mentions` (key, entity). Only words that share at
-    least `min_texts` different texts with the entity count, so that copies of
-    one text prove nothing.
+    `texts` has (key, text) with different texts, `mentions` (key, entity). Only words
+    that share at least `min_texts` texts with the entity count, so that copies of one
+    text prove nothing.
+
+    A word in so many texts that it could not disclose an entity, even if it stood
+    beside each mention, is not counted beside it. This is looked up for words in at
+    least `common_share` of all texts. There are at most 1 / `common_share` times as many
+    of them as different words in an average text, and they are most of what a text has.
     """
-    entities = mentions.groupBy("entity").agg(F.count_distinct("key").alias("mentions")).where(F.col("mentions") >= min_texts)
-    mentions = written(mentions.distinct().join(entities, "entity"), "private_data")
-    beside = texts.join(mentions.select("key").distinct(), "key", "left_semi")
-    beside = beside.select("key", F.explode(_words(F.col("text"))).alias("word")).select("key", F.lower("word").alias("word"))
-    pairs = beside.join(mentions, "key").groupBy("entity", "mentions", "word").agg(F.count_distinct("key").alias("together"))
-    pairs = written(pairs.where(F.col("together") >= min_texts), "private_data")
-    candidates = written(pairs.select("word").distinct(), "private_data")
-    spoken = texts.select("key", F.explode(_words(F.col("text"))).alias("word")).select("key", F.lower("word").alias("word"))
-    totals = spoken.join(candidates, "word", "left_semi").groupBy("word").agg(F.count_distinct("key").alias("count"))
-    n_texts = texts.agg(F.count_distinct("key")).first()[0]
+    n_texts = texts.count()
+    entities = mentions.distinct().groupBy("entity").agg(F.count("*").alias("mentions")).where(F.col("mentions") >= min_texts)
     chance = F.least(F.col("mentions") / F.lit(float(max(1, n_texts))), F.lit(0.5))
+    entities = entities.withColumn("most", F.col("mentions") / F.pow(chance, F.lit(1 - threshold)) * (1 + 1e-9))
+    entities = written(entities, "private_data")
+    mentions = written(mentions.distinct().join(entities.select("entity", "most"), "entity"), "private_data")
+    totals = written(_spoken(texts).groupBy("word").count().where(F.col("count") >= min_texts), "private_data")
+    common = written(totals.where(F.col("count") >= common_share * n_texts), "private_data")
+
+    beside = _spoken(texts.join(mentions.select("key").distinct(), "key", "left_semi")).join(common, "word", "left")
+    possible = F.col("count").isNull() | (F.col("count") <= F.col("most"))
+    pairs = beside.join(mentions, "key").where(possible).groupBy("entity", "word").agg(F.count("*").alias("together"))
+    pairs = pairs.where(F.col("together") >= min_texts).join(entities, "entity").join(totals, "word")
     disclosed = F.log(F.col("together") / F.col("count") / chance) / -F.log(chance)
-    return pairs.join(totals, "word").where(disclosed >= threshold).select("word").distinct()
+    return pairs.where(disclosed >= threshold).select("word").distinct()
 
 
 def _marked(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """(key, more): the places of `words` in each of `texts` (key, text) that has some."""
+    """(key, more): the places of `words` in each of the different `texts` (key, text) that has some."""
     spoken = texts.select("key", F.explode(_words(F.col("text"))).alias("form")).withColumn("word", F.lower("form"))
     forms = spoken.join(words, "word", "left_semi").groupBy("key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})"))
-    found = texts.join(written(forms, "private_data"), "key").dropDuplicates(["key"])
+    found = texts.join(written(forms, "private_data"), "key")
     lowered = lambda s: s.withField("content", F.lower(s["content"]))
     return found.select("key", F.transform(places(F.col("text"), pattern, len(KINDS)), lowered).alias("more"))
 
@@ -129,7 +151,7 @@ def find_private_data(
     base = written(texts.select("doc_id", "key", personal_data(F.col("text")).alias("spans")), "private_data")
     entity = F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["content"])))
     mentions = base.select("key", F.explode(entity).alias("entity"))
-    texts = texts.select("key", "text")
+    texts = different_texts(texts.select("key", "text"))
     words = written(disclosing_words(texts, mentions, threshold, min_contexts), "private_data")
     apart = lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"]))
     more = F.concat("spans", F.filter("more", apart))

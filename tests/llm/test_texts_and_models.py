@@ -81,6 +81,47 @@ def test_disclosing_words_are_marked_wherever_they_stand(spark):
     assert found == {i: ",".join(places(t)) for i, t in rows} and found[9] == "term:5:10"
 
 
+def disclosing(rows, threshold, least):
+    """The words that disclose an address, counted one by one."""
+    texts = {t: set(re.findall(r"[^\W\d_]{3,}", re.sub(PATTERNS["email"], " ", t).lower())) for _, t in rows if t}
+    n = len({t or "" for _, t in rows})
+    found = set()
+    for entity in {m[0] for t in texts for m in re.finditer(PATTERNS["email"], t)}:
+        holding = [t for t in texts if entity in t.split()]
+        chance = min(0.5, len(holding) / n)
+        for word in {w for t in holding for w in texts[t]} if len(holding) >= least else ():
+            together, total = sum(word in texts[t] for t in holding), sum(word in w for w in texts.values())
+            if together >= least and math.log(together / total / chance) / -math.log(chance) >= threshold:
+                found.add(word)
+    return found
+
+
+@pytest.mark.parametrize("common_share", [0, 0.02, 1])
+def test_disclosing_words_equal_those_counted_one_by_one(spark, common_share):
+    # Names and addresses are made up for the test.
+    rng = random.Random(15)
+    texts = []
+    for i in range(400):
+        who = rng.choice(["ann", "bob", "cyd", "dee", None, None])
+        words = [f"w{'abcdefghij'[int(rng.paretovariate(0.5)) % 10]}{'klmnopqrst'[rng.randrange(10)]}" for _ in range(12)]
+        texts.append(" ".join(words + ([f"{who}@x.yz", *rng.sample([f"{who}son", f"{who}ville", "common", "Rare"], 2)] if who else [])))
+    rows = list(enumerate(texts + texts[:150] + [texts[0]] * 50 + [None, ""]))
+    df = spark.createDataFrame(rows, TEXTS).select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    mentions = df.select("key", F.explode(F.regexp_extract_all("text", F.lit(r"\w+@x\.yz"), F.lit(0))).alias("entity"))
+    different = private_data.different_texts(df.select("key", "text"))
+    assert different.count() == len({t or "" for _, t in rows})
+    for threshold in (0.5, 0.95):
+        found = private_data.disclosing_words(different, mentions, threshold, 3, common_share)
+        wanted = disclosing(rows, threshold, 3)
+        assert {r.word for r in found.collect()} == wanted and {"annson", "bobville"} <= wanted
+
+
+def test_private_data_of_an_empty_table_and_extra_columns(spark):
+    df = spark.createDataFrame([(1, "a@b.cd", "x", 1, "y")], TEXTS + ", spans string, key int, word string")
+    assert private_data.find_private_data(df.limit(0)).count() == 0
+    assert [r.s for r in private_data.find_private_data(df).select(private_data.listed(F.col("spans")).alias("s")).collect()] == ["email:0:6"]
+
+
 def counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
