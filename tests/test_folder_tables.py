@@ -10,6 +10,7 @@ from tables import at, write_tables
 CLICKS = [(1, "ann", "./a", 1_000, at(2)), (2, "ann", "./b", 2_000, at(3)), (3, "bob", "./a", 3_000, at(4)), (4, "ann", "./pay", 14_000, at(15))]
 JOBS = [
     (streams.cdc_route, {"change_records": [(1, '{"table": "user_info"}'), (2, '{"table": "orders"}'), (3, "no object")]}, 3),
+    (streams.count_changelog_stream, {"click_events": CLICKS}, 6),
 ]
 
 
