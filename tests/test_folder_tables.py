@@ -13,6 +13,7 @@ JOBS = [
     (streams.cdc_route, {"change_records": [(1, '{"table": "user_info"}'), (2, '{"table": "orders"}'), (3, "no object")]}, 3),
     (streams.count_changelog_stream, {"click_events": CLICKS}, 6),
     (streams.city_distinct_phones, {"phone_stays": PHONES}, 2),
+    (streams.early_url_counts_stream, {"click_events": CLICKS}, 26),
 ]
 
 
