@@ -9,11 +9,13 @@ from tables import at, write_tables
 # All rows are made up for these tests.
 CLICKS = [(1, "ann", "./a", 1_000, at(2)), (2, "ann", "./b", 2_000, at(3)), (3, "bob", "./a", 3_000, at(4)), (4, "ann", "./pay", 14_000, at(15))]
 PHONES = [(phone, "g1", "c1", "n1", 5, f"2024010108{minute}00", "20240101090000", "20240101") for phone, minute in (("A1", 10), ("B2", 20), ("A1", 30))]
+GIFTS = [("h1", "f1", 2, "2024-01-01 08:01:00"), ("h1", "f1", 3, "2024-01-01 08:02:00"), ("h1", "f2", 1, "2024-01-01 08:03:00")]
 JOBS = [
     (streams.cdc_route, {"change_records": [(1, '{"table": "user_info"}'), (2, '{"table": "orders"}'), (3, "no object")]}, 3),
     (streams.count_changelog_stream, {"click_events": CLICKS}, 6),
     (streams.city_distinct_phones, {"phone_stays": PHONES}, 2),
     (streams.early_url_counts_stream, {"click_events": CLICKS}, 26),
+    (streams.gift_window_totals, {"gift_records": GIFTS}, 2),
 ]
 
 
