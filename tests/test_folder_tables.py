@@ -16,6 +16,7 @@ JOBS = [
     (streams.city_distinct_phones, {"phone_stays": PHONES}, 2),
     (streams.early_url_counts_stream, {"click_events": CLICKS}, 26),
     (streams.gift_window_totals, {"gift_records": GIFTS}, 2),
+    (streams.global_top_users_stream, {"click_events": CLICKS}, 2),
 ]
 
 
