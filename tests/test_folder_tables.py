@@ -18,6 +18,7 @@ JOBS = [
     (streams.gift_window_totals, {"gift_records": GIFTS}, 2),
     (streams.global_top_users_stream, {"click_events": CLICKS}, 2),
     (streams.login_attack_incidents, {"login_events": [(i, "ann", "10.0.0.1", "fail", 1_000 * i) for i in range(1, 5)]}, 1),
+    (streams.rule_match_outcomes, {"click_events": CLICKS, "action_rules": [(1, "./a", "./b", at(0))]}, 1),
 ]
 
 
