@@ -10,6 +10,7 @@ from tables import at, write_tables
 CLICKS = [(1, "ann", "./a", 1_000, at(2)), (2, "ann", "./b", 2_000, at(3)), (3, "bob", "./a", 3_000, at(4)), (4, "ann", "./pay", 14_000, at(15))]
 PHONES = [(phone, "g1", "c1", "n1", 5, f"2024010108{minute}00", "20240101090000", "20240101") for phone, minute in (("A1", 10), ("B2", 20), ("A1", 30))]
 GIFTS = [("h1", "f1", 2, "2024-01-01 08:01:00"), ("h1", "f1", 3, "2024-01-01 08:02:00"), ("h1", "f2", 1, "2024-01-01 08:03:00")]
+PAYMENTS = [(1, "o1", "app", "ok", 1_000, at(2)), (2, "o1", "provider", "ok", 2_000, at(3)), (3, "o2", "app", "ok", 3_000, at(4))]
 JOBS = [
     (streams.cdc_route, {"change_records": [(1, '{"table": "user_info"}'), (2, '{"table": "orders"}'), (3, "no object")]}, 3),
     (streams.count_changelog_stream, {"click_events": CLICKS}, 6),
@@ -19,6 +20,7 @@ JOBS = [
     (streams.global_top_users_stream, {"click_events": CLICKS}, 2),
     (streams.login_attack_incidents, {"login_events": [(i, "ann", "10.0.0.1", "fail", 1_000 * i) for i in range(1, 5)]}, 1),
     (streams.rule_match_outcomes, {"click_events": CLICKS, "action_rules": [(1, "./a", "./b", at(0))]}, 1),
+    (streams.reconcile_payments_stream, {"payment_feed": PAYMENTS}, 3),
 ]
 
 
