@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to
 
+#: Windows' lengths in a block of time in which a key's previous pane is looked up.
+PANE_BLOCK = 100
+
 
 def _bounds(start: Column, size: int) -> list[Column]:
     return [
@@ -52,21 +55,27 @@ def hop_count(df: DataFrame, ts: str, size: int, slide: int, keys: Sequence[str]
 def hop_distinct_stats(df: DataFrame, ts: str, size: int, slide: int, who: str) -> DataFrame:
     """Per sliding window: pv (rows), uv (distinct `who`) and pv / uv.
 
-    Two levels of aggregation replace a set per window: (pane, who) counts,
-    expanded to (window, who), then one row per window.
+    Rows are counted per (pane, who). A window counts `who` at their first
+    pane in it, the one whose previous pane lies before the window, so nothing
+    is kept per (window, who). Previous panes are looked up within blocks of
+    time, so that a busy `who` is split across tasks; a pane is also seen by
+    the next block if a window holds panes of both.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     per_pane = df.groupBy(floor_to(F.col(ts), slide).alias("_pane"), who).agg(F.count(F.lit(1)).alias("_n"))
+    block = size * PANE_BLOCK
+    own_block = floor_to(F.col("_pane"), block)
+    blocks = F.array_distinct(F.array(own_block, floor_to(F.col("_pane") + (size - slide), block)))
+    previous = F.lag("_pane").over(Window.partitionBy(who, "_block").orderBy("_pane"))
+    placed = per_pane.withColumn("_block", F.explode(blocks)).withColumn("_previous", previous).where(F.col("_block") == own_block)
     offsets = F.array(*[F.lit(-j * slide) for j in range(size // slide)])
-    per_window_who = (
-        per_pane.select(who, "_n", "_pane", F.explode(offsets).alias("_off"))
-        .groupBy((F.col("_pane") + F.col("_off")).alias("_ws"), who)
-        .agg(F.sum("_n").alias("_n"))
-    )
+    start = F.col("_pane") + F.col("_off")
+    is_first = F.col("_previous").isNull() | (F.col("_previous") < F.col("_ws"))
     return (
-        per_window_who.groupBy("_ws")
-        .agg(F.sum("_n").alias("pv"), F.count(F.lit(1)).alias("uv"))
+        placed.withColumn("_off", F.explode(offsets)).withColumn("_ws", start)
+        .groupBy("_ws")
+        .agg(F.sum("_n").alias("pv"), F.count_if(is_first).alias("uv"))
         .select(*_bounds(F.col("_ws"), size), "pv", "uv", (F.col("pv") / F.col("uv")).cast("double").alias("views_per_user"))
     )
 
