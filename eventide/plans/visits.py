visit_sessions: put visits of all but busy users together in one shuffle by user

Symptom: Over 3.03 million clicks (0.04 GB) the job wrote 813 MB of shuffle data and read 945 MB.
Evidence: Every user was cut into minutes, so that clicks moved twice to find the visits, twice more to add up their pages, and the summaries of all minutes three times per scan.
Fix: Only users with over 10,000 clicks (at most the 100,000 largest) are cut into minutes. All other users are dealt out by name once, and their visits are found and added up in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 738 s, shuffle 8.95 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.65 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 587 -> 503 MB; at 6 GB of input CPU 5653 -> 3098 s, shuffle 59.35 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 3.88 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1193 -> 783 s, shuffle 8.19 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.64 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 587 -> 436 MB.

@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import Agg, running, segment_of
-from eventide.plans.clicks import KEY_SEGMENT_MS, dedupe_clicks
+from eventide.operators.ordered import Agg, cut_busy_keys, running, segment_of
+from eventide.plans.clicks import KEY_SEGMENT_MS, dedupe_clicks, timed_user_clicks
 
 PAUSE_MS = 1_800_000
 
 
 def with_visit_start(clicks: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
-    """Add `start_ts`, the time of the first click of the visit, to clicks with a user and a time.
+    """Add `start_ts`, the time of the first click of the visit, to clicks with a user, a time and a segment.
 
     A click more than `pause_ms` after the user's previous one starts a visit. The
-    latest start so far is carried along in segments of time, so that a user
+    latest start so far is carried along in the segments of busy users, so that one
     who never pauses is spread over many tasks.
     """
-    order, segment = [F.col("ts"), F.col("click_id")], segment_of(F.col("ts"), KEY_SEGMENT_MS)
-    before = running(clicks, ["user_name"], order, segment, [Agg("before", "prev", F.col("ts"))])
+    order = [F.col("ts"), F.col("click_id")]
+    before = running(clicks, ["user_name"], order, "segment", [Agg("before", "prev", F.col("ts"))])
     starts = F.when(F.col("before").isNull() | (F.col("ts") - F.col("before") > pause_ms), F.col("ts"))
-    return running(before, ["user_name"], order, segment, [Agg("start_ts", "max", starts)]).drop("before")
+    return running(before, ["user_name"], order, "segment", [Agg("start_ts", "max", starts)]).drop("before")
 
 
-def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per visit: its length, pages, entry and exit page, and whether the visitor reached payment."""
-    clicks = dedupe_clicks(spark, data_dir).where("user_name is not null and ts is not null").select("click_id", "user_name", "url", "ts")
+def _visits(clicks: DataFrame) -> DataFrame:
+    """One row per visit of clicks with a user, a time and a segment."""
     visit, place = ["user_name", "start_ts"], F.struct("ts", "click_id")
     per_url = with_visit_start(clicks).groupBy(*visit, "url").agg(F.count("*").alias("clicks"), F.min(place).alias("first"), F.max(place).alias("last"))
     return per_url.groupBy(*visit).agg(
@@ -37,3 +36,12 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("url", "last").alias("exit_url"),
         F.coalesce(F.max(F.col("url") == "./pay"), F.lit(False)).alias("paid"),
     )
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit: its length, pages, entry and exit page, and whether the visitor reached payment."""
+    clicks = dedupe_clicks(spark, data_dir).where("user_name is not null and ts is not null").select("click_id", "user_name", "url", "ts")
+    clicks = cut_busy_keys(clicks, ["user_name"], segment_of(F.col("ts"), KEY_SEGMENT_MS), timed_user_clicks(spark, data_dir))
+    # A constant segment lets Spark do every step for users who stay whole in one shuffle by user.
+    whole = clicks.where("segment is null").withColumn("segment", F.lit(None).cast("bigint"))
+    return _visits(whole).unionByName(_visits(clicks.where("segment is not null")))

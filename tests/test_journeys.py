@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from eventide.operators import ordered
 from eventide.operators.history import extend_history, table_changes
 from eventide.plans import behavior, changes, orders, phones, visits
 from tables import at, write_tables
@@ -43,7 +44,9 @@ def once(clicks):
     return {c["click_id"]: c for c in clicks}.values()
 
 
-def test_visits(spark, folder):
+@pytest.mark.parametrize("busy_rows", [100, 10_000])
+def test_visits(spark, folder, monkeypatch, busy_rows):
+    monkeypatch.setattr(ordered, "BUSY_ROWS", busy_rows)
     per_user = defaultdict(list)
     for c in once(table(spark, folder, "click_events")):
         if c["user_name"] is not None and c["ts"] is not None:
@@ -61,6 +64,15 @@ def test_visits(spark, folder):
     assert len(want) > 20 and collected(visits.visit_sessions(spark, folder)) == sorted(want, key=str)
 
 
+def test_visits_of_all_but_busy_users_need_one_shuffle_by_user(spark, busy, capsys):
+    capsys.readouterr()
+    visits.visit_sessions(spark, busy).explain()
+    plan = capsys.readouterr().out
+    # the first input of the union is the part with the users who stay whole
+    whole = [line for line in plan.partition("Union")[2].splitlines() if line.startswith("   :") and "Exchange hashpartitioning" in line]
+    assert whole and not [line for line in whole if "start_ts" in line], plan
+
+
 def test_last_touch_before_each_order(spark, folder):
     clicks = [c for c in once(table(spark, folder, "click_events")) if None not in (c["user_name"], c["url"], c["ts"])]
     events = [e for e in table(spark, folder, "order_events") if e["ts"] is not None]
