rule_match_outcomes: find matches and payment clicks once per micro-batch

Symptom: Over 3.03 million clicks the job read 17.8 million rows and joined all clicks with their predecessors twice.
Evidence: The look-up of payments reads its input twice, and that input was the whole search for matches together with a scan of all clicks for payments.
Fix: Matches and payment clicks, few of all clicks, are written as a table of the micro-batch before payments are looked up in them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 845 s, shuffle 3.77 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.04 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5250 -> 3270 s, shuffle 24.65 -> 15.66 GB, spill 7.56 -> 5.91 GB, read 33.42 -> 30.42 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1081 -> 744 s, shuffle 3.43 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 4.89 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -34,14 +34,18 @@ def _matches(clicks: DataFrame, rules: DataFrame) -> DataFrame:
     return found.select("user_name", "ts", "click_id", "rule_id")
 
 
-def _with_payment(matches: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Add `paid` (ts, click_id), the user's first payment click after each match if it came in time.
+def _and_payments(matches: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The matches, and the payment clicks not followed before with their place in `pay`."""
+    pays = clicks.where((F.col("url") == PAGE) & ~F.col("followed")).select("user_name", "ts", "click_id", F.struct("ts", "click_id").alias("pay"))
+    return matches.unionByName(pays, allowMissingColumns=True)
+
+
+def _with_payment(together: DataFrame) -> DataFrame:
+    """The matches with `paid` (ts, click_id), the user's first payment click after each if it came in time.
 
     Matches and payments of a user are read backwards as one sequence that
     carries the earliest payment so far, so no match meets more than one.
     """
-    pays = clicks.where((F.col("url") == PAGE) & ~F.col("followed")).select("user_name", "ts", "click_id", F.struct("ts", "click_id").alias("pay"))
-    together = matches.unionByName(pays, allowMissingColumns=True)
     # ~x falls as x rises; a match comes before a payment by the same click
     backwards = [F.bitwise_not("ts"), F.bitwise_not("click_id"), F.col("pay").isNotNull()]
     segment = segment_of(backwards[0], SEGMENT_MS)
@@ -75,7 +79,9 @@ def match_rules(clicks: DataFrame, rules: Callable[[], DataFrame], folder: str,
         clicks = write("clicks", clicks)
         ready = clicks.where(F.col("ts") < known_until)
         waiting = before.where("rule_id is not null").select("user_name", "ts", "click_id", "rule_id")
-        matches = write("matches", _with_payment(waiting.unionByName(_matches(ready, rules())), ready))
+        # Written first, as the scan for payments reads its input twice
+        together = write("matches_and_payments", _and_payments(waiting.unionByName(_matches(ready, rules())), ready))
+        matches = write("matches", _with_payment(together))
         decided = F.col("paid").isNotNull() | (F.col("ts") + PAY_WITHIN_MS <= known_until)
         write("outcomes", _outcomes(matches.where(decided)))
         write("set_aside", batch.where(~accepted))
@@ -91,4 +97,4 @@ def all_outcomes(spark: SparkSession, rules: DataFrame, folder: str) -> DataFram
     rows = still_open(spark, folder, OPEN_ROWS)
     clicks, waiting = rows.where("rule_id is null").drop("rule_id"), rows.where("rule_id is not null")
     matches = waiting.select("user_name", "ts", "click_id", "rule_id").unionByName(_matches(clicks, rules))
-    return written_so_far(spark, folder, "outcomes", OUTCOMES).unionByName(_outcomes(_with_payment(matches, clicks)))
+    return written_so_far(spark, folder, "outcomes", OUTCOMES).unionByName(_outcomes(_with_payment(_and_payments(matches, clicks))))
