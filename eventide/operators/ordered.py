rule_match_outcomes: cut only busy users into segments, count them with their last clicks

Symptom: Over 3.03 million clicks the job wrote 322 MB of shuffle data and read 323 MB.
Evidence: To find each click's predecessor, the minutes of every user were summarised and shuffled three times; most hold one or two clicks.
Fix: One scan finds each user's last click and number of clicks, and only users with over 10,000 clicks (at most the 100,000 largest) are cut into minutes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 845 s, shuffle 3.77 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.04 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5250 -> 3270 s, shuffle 24.65 -> 15.66 GB, spill 7.56 -> 5.91 GB, read 33.42 -> 30.42 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1081 -> 744 s, shuffle 3.43 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 4.89 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -46,11 +46,14 @@ def segment_of_time(col: Column, size_ms: int) -> Column:
     return segment_of(F.unix_micros(col), size_ms * 1000)
 
 
-def cut_busy_keys(df: DataFrame, keys: Sequence[str], seg: Column, counted: DataFrame, name: str = "segment") -> DataFrame:
-    """Add column `name`: `seg` for rows of keys with very many rows in `counted`, null for keys that stay whole."""
-    sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > BUSY_ROWS)
-    busy = sizes.orderBy(F.desc("_rows"), *keys).limit(MOST_CUT).select(*keys, F.lit(True).alias("_busy"))
-    return df.join(F.broadcast(busy), [*keys], "left").withColumn(name, F.when(F.col("_busy"), seg)).drop("_busy")
+def cut_busy_keys(df: DataFrame, keys: Sequence[str], seg: Column, counted: DataFrame, rows: Column | None = None) -> DataFrame:
+    """Add column `segment`: `seg` for rows of keys with very many rows in `counted`, null for keys that stay whole.
+
+    If `counted` already has one row per key, `rows` is its number of rows.
+    """
+    sizes = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")) if rows is None else counted.withColumn("_rows", rows)
+    busy = sizes.where(F.col("_rows") > BUSY_ROWS).orderBy(F.desc("_rows"), *keys).limit(MOST_CUT).select(*keys, F.lit(True).alias("_busy"))
+    return df.join(F.broadcast(busy), [*keys], "left").withColumn("segment", F.when(F.col("_busy"), seg)).drop("_busy")
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.joins import rules_in_force
-from eventide.operators.ordered import Agg, running, segment_of
+from eventide.operators.ordered import Agg, cut_busy_keys, running, segment_of
 from eventide.streaming.carried import OPEN, Write, run_carrying, still_open, written_so_far
 
 LATENESS_MS, PAY_WITHIN_MS, SEGMENT_MS = 60_000, 900_000, 60_000
@@ -25,10 +25,16 @@ OPEN_ROWS = "user_name string, ts bigint, click_id bigint, url string, followed
 OUTCOMES = "click_id bigint, user_name string, rule_id bigint, matched_ts bigint, paid_click_id bigint, paid_ts bigint"
 
 
-def _matches(clicks: DataFrame, rules: DataFrame) -> DataFrame:
+def _users(clicks: DataFrame) -> DataFrame:
+    """Each user's number of clicks, and the last one."""
+    return clicks.groupBy("user_name").agg(F.count("*").alias("clicks"), F.max(F.struct("ts", "click_id", "url")).alias("last"))
+
+
+def _matches(clicks: DataFrame, users: DataFrame, rules: DataFrame) -> DataFrame:
     """(user_name, ts, click_id, rule_id) of the clicks, not followed before, that complete the rule in force."""
     order = [F.col("ts"), F.col("click_id")]
-    pairs = running(clicks, ["user_name"], order, segment_of(F.col("ts"), SEGMENT_MS), [Agg("before", "prev", F.col("url"))])
+    cut = cut_busy_keys(clicks, ["user_name"], segment_of(F.col("ts"), SEGMENT_MS), users, F.col("clicks"))
+    pairs = running(cut, ["user_name"], order, "segment", [Agg("before", "prev", F.col("url"))])
     actions = [("before", "action1"), ("url", "action2")]
     found = rules_in_force(pairs.where("not followed"), F.timestamp_millis("ts"), rules, "effective_from", "rule_id", actions)
     return found.select("user_name", "ts", "click_id", "rule_id")
@@ -78,14 +84,15 @@ def match_rules(clicks: DataFrame, rules: Callable[[], DataFrame], folder: str,
         clicks = before.where("rule_id is null").drop("rule_id").unionByName(new).dropDuplicates(["click_id"])
         clicks = write("clicks", clicks)
         ready = clicks.where(F.col("ts") < known_until)
+        users = write("users", _users(ready))
         waiting = before.where("rule_id is not null").select("user_name", "ts", "click_id", "rule_id")
         # Written first, as the scan for payments reads its input twice
-        together = write("matches_and_payments", _and_payments(waiting.unionByName(_matches(ready, rules())), ready))
+        together = write("matches_and_payments", _and_payments(waiting.unionByName(_matches(ready, users, rules())), ready))
         matches = write("matches", _with_payment(together))
         decided = F.col("paid").isNotNull() | (F.col("ts") + PAY_WITHIN_MS <= known_until)
         write("outcomes", _outcomes(matches.where(decided)))
         write("set_aside", batch.where(~accepted))
-        last = ready.groupBy("user_name").agg(F.max(F.struct("ts", "click_id", "url")).alias("last")).select("user_name", "last.*", F.lit(True).alias("followed"))
+        last = users.select("user_name", "last.*", F.lit(True).alias("followed"))
         still = clicks.where(F.col("ts") >= known_until).unionByName(last)
         write(OPEN, still.unionByName(matches.where(~decided).drop("paid"), allowMissingColumns=True))
 
@@ -96,5 +103,5 @@ def all_outcomes(spark: SparkSession, rules: DataFrame, folder: str) -> DataFram
     """The outcome of every match once the stream has come to its end."""
     rows = still_open(spark, folder, OPEN_ROWS)
     clicks, waiting = rows.where("rule_id is null").drop("rule_id"), rows.where("rule_id is not null")
-    matches = waiting.select("user_name", "ts", "click_id", "rule_id").unionByName(_matches(clicks, rules))
+    matches = waiting.select("user_name", "ts", "click_id", "rule_id").unionByName(_matches(clicks, _users(clicks), rules))
     return written_so_far(spark, folder, "outcomes", OUTCOMES).unionByName(_outcomes(_with_payment(_and_payments(matches, clicks))))
